@@ -48,22 +48,39 @@ def visible_groups(entitlements: DataFrame, memberships: DataFrame, principal: s
     )
 
 
-def is_admin(entitlements: DataFrame, principal: str) -> DataFrame:
-    """Entitlement rows giving the principal admin rights (empty when it has none)."""
-    return entitlements.filter((F.col("user_or_group") == F.lit(principal)) & F.col("is_admin"))
+_RULE_SQL = """
+EXISTS (
+    SELECT 1 FROM {entitlements} e
+    WHERE e.user_or_group = {caller} AND e.is_admin = TRUE)
+OR EXISTS (
+    SELECT 1 FROM {entitlements} e
+    LEFT JOIN (SELECT DISTINCT member_of FROM {memberships} WHERE principal = {caller}) g
+      ON g.member_of = e.user_or_group
+    WHERE e.group_id = m.group_id
+      AND (e.user_or_group = {caller} OR g.member_of IS NOT NULL))"""
+
+
+def rule_sql(entitlements: str, memberships: str, caller: str) -> str:
+    """The row test as SQL over rows aliased ``m``; ``caller`` is a parameter or variable."""
+    return _RULE_SQL.format(entitlements=entitlements, memberships=memberships, caller=caller)
 
 
 def rls_filter(df: DataFrame, entitlements: DataFrame, memberships: DataFrame, principal: str) -> DataFrame:
     """Rows of ``df`` the principal may see; each row at most once.
 
-    An ``EXISTS`` on the admin rows (uncorrelated, computed once) or-ed with a
-    correlated ``EXISTS`` on the visible groups.  Neither can duplicate rows,
-    however many grants allow one.
+    An uncorrelated ``EXISTS`` on the admin rows (evaluated once) or-ed with
+    a correlated ``EXISTS`` on the grants, which Spark plans as a broadcast
+    existence join.  Neither can duplicate rows, however many grants allow
+    one.  The principal is bound as a query parameter.
     """
-    admin = is_admin(entitlements, principal).exists()
-    groups = bounded_broadcast(visible_groups(entitlements, memberships, principal))
-    granted = groups.filter(F.col("_visible_group_id") == F.col("group_id").outer()).exists()
-    return df.filter(admin | granted)
+    query = "SELECT m.* FROM {mart} m WHERE " + rule_sql("{entitlements}", "{memberships}", ":principal")
+    return df.sparkSession.sql(
+        query,
+        args={"principal": principal},
+        mart=df,
+        entitlements=entitlements.select("user_or_group", "group_id", "is_admin"),
+        memberships=memberships.select("principal", "member_of"),
+    )
 
 
 def tenant_view(df: DataFrame, role_grants: DataFrame, sp_role: str) -> DataFrame:
@@ -80,15 +97,7 @@ def tenant_view(df: DataFrame, role_grants: DataFrame, sp_role: str) -> DataFram
 _SECURED_VIEW_SQL = """
 CREATE OR REPLACE TEMP VIEW v_{mart} AS
 SELECT m.* FROM {mart} m
-WHERE EXISTS (
-        SELECT 1 FROM {entitlements} e
-        WHERE e.user_or_group = {caller} AND e.is_admin = TRUE)
-   OR EXISTS (
-        SELECT 1 FROM {entitlements} e
-        LEFT JOIN (SELECT DISTINCT member_of FROM {memberships} WHERE principal = {caller}) g
-          ON g.member_of = e.user_or_group
-        WHERE e.group_id = m.group_id
-          AND (e.user_or_group = {caller} OR g.member_of IS NOT NULL))
+WHERE {rule}
 """
 
 
@@ -110,9 +119,7 @@ def create_secured_views(
     names = []
     for mart in secured:
         spark.sql(
-            _SECURED_VIEW_SQL.format(
-                mart=mart, entitlements=entitlements, memberships=memberships, caller=CALLER_VARIABLE
-            )
+            _SECURED_VIEW_SQL.format(mart=mart, rule=rule_sql(entitlements, memberships, CALLER_VARIABLE))
         )
         names.append(f"v_{mart}")
     for mart in unfiltered:

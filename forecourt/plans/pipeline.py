@@ -147,9 +147,8 @@ SELECT stage, rule, action, CAST(violations AS BIGINT) AS violations FROM (
 )"""
 )
 
-KPIS_CTE = (
-    SILVER_CTE
-    + """,
+KPIS_BODY = (
+    """
 kpis AS (
   SELECT s.concession_id, d.concession_name, d.city, d.region, d.group_id, d.group_name, s.sale_date,
          CAST(count(*) AS BIGINT) AS nb_listings,
@@ -173,9 +172,10 @@ kpis AS (
            c.day_name, c.is_weekend, c.week_iso, c.month, c.quarter, c.year)"""
 )
 
-MODELS_CTE = (
-    SILVER_CTE
-    + """,
+KPIS_CTE = SILVER_CTE + "," + KPIS_BODY
+
+MODELS_BODY = (
+    """
 models AS (
   SELECT brand, model, version, segment,
          CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
@@ -193,9 +193,10 @@ models AS (
   GROUP BY ALL)"""
 )
 
-SCORECARD_CTE = (
-    SILVER_CTE
-    + """,
+MODELS_CTE = SILVER_CTE + "," + MODELS_BODY
+
+SCORECARD_BODY = (
+    """
 scorecard_base AS (
   SELECT s.group_id, d.group_name,
          CAST(year(s.sale_date) AS INTEGER) AS year, CAST(month(s.sale_date) AS INTEGER) AS month,
@@ -216,9 +217,10 @@ scorecard AS (
   FROM scorecard_base)"""
 )
 
-DETAIL_CTE = (
-    SILVER_CTE
-    + """,
+SCORECARD_CTE = SILVER_CTE + "," + SCORECARD_BODY
+
+DETAIL_BODY = (
+    """
 detail AS (
   SELECT s.listing_id, s.sale_date, s.concession_id, d.concession_name, d.city, d.region, s.group_id, d.group_name,
          s.model_id, s.brand, s.model, s.version, s.segment, s.year_immat, s.age, s.km, s.energy, s.etat,
@@ -228,6 +230,10 @@ detail AS (
   LEFT JOIN calendar_days c ON TRY_CAST(c.date_key AS DATE) = s.sale_date)"""
 )
 
+DETAIL_CTE = SILVER_CTE + "," + DETAIL_BODY
+
+MARTS_CTE = SILVER_CTE + "," + KPIS_BODY + "," + MODELS_BODY + "," + SCORECARD_BODY + "," + DETAIL_BODY
+
 CONCESSION_DAILY_KPIS_SQL = "WITH " + KPIS_CTE + "\nSELECT * FROM kpis"
 MODEL_PERFORMANCE_SQL = "WITH " + MODELS_CTE + "\nSELECT * FROM models"
 GROUP_SCORECARD_SQL = "WITH " + SCORECARD_CTE + "\nSELECT * FROM scorecard"
