@@ -15,14 +15,22 @@ from pyspark.sql import functions as F
 from forecourt.sources.tables import DIMENSION_ROW_LIMIT
 
 
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` when it holds at most ``max_rows`` rows, else return it unchanged.
 
-    The count runs one small job over the side to be broadcast; call it only
-    on tables whose size does not grow with the facts.
+    The check counts at most ``max_rows + 1`` rows of the side to be
+    broadcast, once per distinct plan in a session; call it only on tables
+    whose size does not grow with the facts.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    fits = _SIZE_CHECKS.get(key)
+    if fits is None:
+        fits = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = fits
+    return F.broadcast(df) if fits else df
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:

@@ -15,12 +15,23 @@ UPSERT = "upsert"
 DELETE = "delete"
 
 
+def _same_key(left: DataFrame, right: DataFrame, keys: list[str]):
+    """Null-safe equality on every key column: a NULL key matches a NULL key."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[f"_key_{k}"])
+        cond = c if cond is None else cond & c
+    return cond
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Replace every column of matched rows, insert unmatched rows, keep the rest.
 
+    Keys match null-safely, so a NULL key is a key like any other.
     ``source`` must hold at most one row per key; see :func:`latest_by_key`.
     """
-    kept = target.join(source.select(*keys), keys, "left_anti")
+    source_keys = source.select(*[source[k].alias(f"_key_{k}") for k in keys]).distinct()
+    kept = target.join(source_keys, _same_key(target, source_keys, keys), "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 
@@ -56,5 +67,6 @@ def apply_changes(
     """
     last = latest_by_key(changes, keys, order_col)
     upserts = last.filter(F.col(action_col) == UPSERT).select(*target.columns)
-    untouched = target.join(last.select(*keys), keys, "left_anti")
+    changed = last.select(*[last[k].alias(f"_key_{k}") for k in keys])
+    untouched = target.join(changed, _same_key(target, changed, keys), "left_anti")
     return untouched.unionByName(upserts)

@@ -151,6 +151,25 @@ def silver_from_landed(raw: DataFrame, ingested_at: Column | None = None) -> Dat
     return silver_listings(bronze_listings(raw), ingested_at)
 
 
+def unpivot_counts(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Turn ``stage|rule|action`` count columns into rows of (keys, stage, rule, action, violations)."""
+    count_cols = [c for c in df.columns if c not in keys and c.count("|") == 2]
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c.split("|")[0]).alias("stage"),
+                    F.lit(c.split("|")[1]).alias("rule"),
+                    F.lit(c.split("|")[2]).alias("action"),
+                    F.col(f"`{c}`").cast("long").alias("violations"),
+                )
+                for c in count_cols
+            ]
+        )
+    )
+    return df.select(*keys, rows.alias("_r")).select(*keys, "_r.*")
+
+
 def rule_violation_report(raw: DataFrame) -> DataFrame:
     """Violations of all twelve rules over one load, with each rule's stage and action.
 
@@ -164,25 +183,11 @@ def rule_violation_report(raw: DataFrame) -> DataFrame:
         lambda a, b: a & b,
         [F.coalesce(r.predicate(), F.lit(False)) for r in BRONZE_RULES if r.action == DROP],
     )
-    counts = [F.count_if(violation(r.predicate())).alias(f"bronze.{r.name}") for r in BRONZE_RULES] + [
-        F.count_if(bronze_keep & violation(r.predicate())).alias(f"silver.{r.name}") for r in SILVER_RULES
+    counts = [F.count_if(violation(r.predicate())).alias(f"bronze|{r.name}|{r.action}") for r in BRONZE_RULES] + [
+        F.count_if(bronze_keep & violation(r.predicate())).alias(f"silver|{r.name}|{r.action}")
+        for r in SILVER_RULES
     ]
-    totals = typed.agg(*counts)
-    entries = [("bronze", r) for r in BRONZE_RULES] + [("silver", r) for r in SILVER_RULES]
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(stage).alias("stage"),
-                    F.lit(r.name).alias("rule"),
-                    F.lit(r.action).alias("action"),
-                    F.col(f"`{stage}.{r.name}`").cast("long").alias("violations"),
-                )
-                for stage, r in entries
-            ]
-        )
-    )
-    return totals.select(stacked.alias("r")).select("r.*")
+    return unpivot_counts(typed.agg(*counts), [])
 
 
 __all__ = [
