@@ -263,3 +263,50 @@ def group_month_over_month(scorecard: DataFrame) -> DataFrame:
         "prev_revenue",
         growth.alias("growth_pct"),
     )
+
+
+def dealer_month_ranking(kpis: DataFrame) -> DataFrame:
+    """Each dealer's monthly revenue and volume, ranked within its group, with its share of group revenue.
+
+    The window partitions by group and month over the dealer-month rows, so a
+    partition holds one row per dealer of a group.
+    """
+    monthly = kpis.groupBy(
+        "group_id", "concession_id", F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
+    ).agg(F.sum("total_revenue").alias("revenue"), F.sum("nb_listings").alias("listings"))
+    group_month = Window.partitionBy("group_id", "year", "month")
+    return monthly.select(
+        "group_id",
+        "concession_id",
+        "year",
+        "month",
+        "revenue",
+        "listings",
+        F.rank().over(group_month.orderBy(F.col("revenue").desc())).cast("int").alias("rank_in_group"),
+        (F.col("revenue") * 100 / F.sum("revenue").over(group_month)).alias("share_of_group_pct"),
+    )
+
+
+def region_energy_mix(detail: DataFrame) -> DataFrame:
+    """Monthly energy mix of listings per dealer region, as percentages of the region's listings."""
+    per_region = detail.groupBy("region", F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(F.col("energy") == labels.ELECTRIC).alias("_ev"),
+        F.count_if(F.col("energy") == labels.HYBRID).alias("_hybrid"),
+        F.count_if(F.col("energy").isin(*labels.COMBUSTION)).alias("_combustion"),
+    )
+    def pct(c: str):
+        return F.col(c) * 100 / F.col("listings")
+
+    return per_region.select(
+        "region",
+        "year",
+        "month",
+        "listings",
+        pct("_ev").alias("electric_pct"),
+        pct("_hybrid").alias("hybrid_pct"),
+        pct("_combustion").alias("combustion_pct"),
+        ((F.col("listings") - F.col("_ev") - F.col("_hybrid") - F.col("_combustion")) * 100 / F.col("listings")).alias(
+            "other_pct"
+        ),
+    )

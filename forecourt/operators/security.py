@@ -29,25 +29,6 @@ UNFILTERED_MARTS = ("model_performance",)
 CALLER_VARIABLE = "forecourt_caller"
 
 
-def caller_principals(memberships: DataFrame, principal: str) -> DataFrame:
-    """The principal itself and every group principal it is directly a member of."""
-    groups = memberships.filter(F.col("principal") == F.lit(principal)).select(
-        F.col("member_of").alias("user_or_group")
-    )
-    return groups.union(memberships.sparkSession.range(1).select(F.lit(principal).alias("user_or_group")))
-
-
-def visible_groups(entitlements: DataFrame, memberships: DataFrame, principal: str) -> DataFrame:
-    """Distinct ``group_id`` values granted to the principal or its groups (admin rights aside)."""
-    callers = caller_principals(memberships, principal).distinct()
-    return (
-        entitlements.filter(F.col("group_id").isNotNull())
-        .join(callers, "user_or_group", "left_semi")
-        .select(F.col("group_id").alias("_visible_group_id"))
-        .distinct()
-    )
-
-
 _RULE_SQL = """
 EXISTS (
     SELECT 1 FROM {entitlements} e

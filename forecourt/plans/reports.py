@@ -216,3 +216,43 @@ SELECT a.group_id, a.year, a.month, a.revenue, b.revenue AS prev_revenue,
        CASE WHEN b.revenue IS NOT NULL AND b.revenue <> 0 THEN CAST((a.revenue - b.revenue) * 100 AS DOUBLE) / b.revenue END AS growth_pct
 FROM m a LEFT JOIN m b ON a.group_id IS NOT DISTINCT FROM b.group_id AND b.idx = a.idx - 1"""
 )
+
+
+def dealer_month_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """League table of dealers within their group, per sale month."""
+    return r.dealer_month_ranking(pipeline.concession_daily_kpis(spark, root))
+
+
+def region_energy_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly energy mix of listings per dealer region."""
+    return r.region_energy_mix(pipeline.listings_detail(spark, root))
+
+
+DEALER_MONTH_RANKING_SQL = (
+    "WITH "
+    + KPIS_CTE
+    + """,
+m AS (SELECT group_id, concession_id, CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
+             CAST(sum(total_revenue) AS BIGINT) AS revenue, CAST(sum(nb_listings) AS BIGINT) AS listings
+      FROM kpis GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY group_id, year, month ORDER BY revenue DESC) AS INTEGER) AS rank_in_group,
+       CAST(revenue * 100 AS DOUBLE) / sum(revenue) OVER (PARTITION BY group_id, year, month) AS share_of_group_pct
+FROM m"""
+)
+
+REGION_ENERGY_MIX_SQL = (
+    "WITH "
+    + MARTS_CTE
+    + """,
+g AS (SELECT region, CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
+             count(*) AS listings,
+             count(*) FILTER (WHERE energy = 'Électrique') AS ev,
+             count(*) FILTER (WHERE energy = 'Hybride') AS hy,
+             count(*) FILTER (WHERE energy IN ('Essence', 'Diesel', 'GPL', 'Essence + GPL')) AS co
+      FROM detail GROUP BY ALL)
+SELECT region, year, month, CAST(listings AS BIGINT) AS listings,
+       CAST(ev * 100 AS DOUBLE) / listings AS electric_pct, CAST(hy * 100 AS DOUBLE) / listings AS hybrid_pct,
+       CAST(co * 100 AS DOUBLE) / listings AS combustion_pct,
+       CAST((listings - ev - hy - co) * 100 AS DOUBLE) / listings AS other_pct
+FROM g"""
+)

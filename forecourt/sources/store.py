@@ -68,17 +68,26 @@ def materialize(
     cluster_by: tuple[str, ...] | list[str],
     partition_by: tuple[str, ...] | list[str] = (),
     num_partitions: int | None = None,
+    ranged: bool = True,
+    replace_partitions: bool = False,
 ) -> str:
-    """Write a mart ordered by its clustering keys.
+    """Write a table ordered by its clustering keys.
 
     Range partitioning samples the keys to pick balanced boundaries, so a key
-    holding many rows does not make one oversized file group; sorting within
-    partitions then orders each file.
+    holding many rows does not make one oversized file group, and each file
+    covers a narrow key range that scans can skip; ``ranged=False`` hash
+    partitions instead, which needs no sampling pass.  Rows are sorted within
+    each file.  With ``replace_partitions`` only the ``partition_by`` values
+    present in ``df`` are replaced (dynamic overwrite); otherwise the whole
+    table is.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *cluster_by).sortWithinPartitions(*cluster_by)
-    writer = ordered.write.mode("overwrite")
+    keys = [*partition_by, *cluster_by]
+    spread = df.repartitionByRange(n, *keys) if ranged else df.repartition(n, *keys)
+    writer = spread.sortWithinPartitions(*keys).write.mode("overwrite")
+    if replace_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -174,6 +174,7 @@ def test_secured_views_agree_with_rls_filter(spark, small_root):
     from forecourt.plans import security
 
     for principal in ("dealer_group_03", "platform.admin@corp.example", "Platform.Admin@corp.example", "nobody"):
-        views = {r.view: r.rows for r in security.secured_views(spark, small_root, principal).collect() if r.view == "v_listings_detail"}
+        report = security.secured_views(spark, small_root, principal).collect()
+        through_views = sum(r.rows for r in report if r.view == "v_listings_detail")
         direct = security.rls_visible_detail(spark, small_root, principal).count()
-        assert views.get("v_listings_detail", 0) == direct, principal
+        assert through_views == direct, principal
