@@ -31,10 +31,19 @@ def parse_int(c: str | Column) -> Column:
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("int"))
 
 
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
 def directory_date(path: str | Column) -> Column:
-    """DATE from the ``sale_date=YYYY-MM-DD`` directory in a landing path."""
-    text = F.regexp_extract(_col(path), SALE_DATE_DIRECTORY, 1)
-    return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
+    """DATE from the ``sale_date=YYYY-MM-DD`` directory in a landing path.
+
+    The ten characters after the marker are shape-checked and cast; this
+    avoids running a pattern search over the whole path on every row.
+    """
+    p = _col(path)
+    at = F.instr(p, "sale_date=")
+    text = F.substring(p, at + 10, 10)
+    return F.when((at > 0) & text.rlike(DATE_TEXT), text.try_cast("date"))
 
 
 def int_div(a: Column, b: Column) -> Column:

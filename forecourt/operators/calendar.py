@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import labels
 from forecourt.functions.columns import iso_weekday, keyed_unit_hash
+from forecourt.operators.joins import bounded_broadcast
 
 _FACTOR = "decimal(6,3)"
 
@@ -187,3 +188,50 @@ def region_coverage(dealers: DataFrame, groups: DataFrame) -> DataFrame:
         groups_col.alias("covering_groups"),
         F.array_contains(groups_col, F.col("group_id")).alias("own_group_covers"),
     )
+
+
+def open_days(df: DataFrame, date_col: str, closed: tuple[int, ...] = labels.CLOSED_WEEKDAYS) -> DataFrame:
+    """Rows whose date falls on an open weekday (ISO weekdays in ``closed`` are removed)."""
+    return df.filter(~iso_weekday(date_col).isin(*closed))
+
+
+def composite_key(entity: Column, d: Column, seq: Column, width: int = 4) -> Column:
+    """``<entity>-<yyyyMMdd>-<sequence>``, the sequence left-padded with zeros to ``width`` digits.
+
+    Sequences longer than ``width`` keep all their digits instead of being cut.
+    """
+    digits = seq.cast("string")
+    padded = F.when(F.length(digits) >= width, digits).otherwise(F.lpad(digits, width, "0"))
+    return F.concat_ws("-", entity, F.date_format(d, "yyyyMMdd"), padded)
+
+
+def hash_assign(df: DataFrame, key: str, members: DataFrame, member_key: str, salt: str = "") -> DataFrame:
+    """Give each row a stable member of a small dimension: keyed hash modulo the member count.
+
+    Members are numbered in ``member_key`` order; the numbering and the count
+    are computed on the (small) dimension and joined back by number, so no
+    member list passes through the driver.
+    """
+    numbered = members.withColumn("_member_no", F.row_number().over(Window.orderBy(member_key)) - 1)
+    count = members.agg(F.count(F.lit(1))).scalar()
+    slot = F.pmod(keyed_unit_hash(key, salt=salt), count)
+    assigned = df.withColumn("_member_no", slot)
+    return assigned.join(bounded_broadcast(numbered), "_member_no").drop("_member_no")
+
+
+def assign_by_coverage(entities: DataFrame, owners: DataFrame, region_col: str = "region", salt: str = "") -> DataFrame:
+    """Pick one owner per entity: among owners whose ``regions`` cover the entity's region, else among all.
+
+    The pick is the owner with the smallest keyed hash of (entity, owner), so
+    it is stable and spreads entities across owners.  ``entities`` has
+    ``entity_id`` and ``region``; ``owners`` has ``owner_id`` and ``regions``.
+    """
+    covering = owners.select("owner_id", F.explode("regions").alias(region_col)).distinct()
+    candidates = entities.join(covering, region_col, "left")
+    ranked = candidates.withColumn("_h", keyed_unit_hash("entity_id", "owner_id", salt=salt))
+    covered = ranked.filter(F.col("owner_id").isNotNull()).groupBy("entity_id").agg(
+        F.min_by("owner_id", "_h").alias("owner_id")
+    )
+    uncovered = entities.join(covered, "entity_id", "left_anti")
+    fallback = hash_assign(uncovered, "entity_id", owners.select("owner_id"), "owner_id", salt)
+    return covered.unionByName(fallback.select("entity_id", "owner_id"))

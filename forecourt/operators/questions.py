@@ -25,6 +25,17 @@ def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
+def page_with_total(df: DataFrame, columns: list[str], order: list[Column], offset: int, limit: int) -> DataFrame:
+    """Rows ``offset + 1`` to ``offset + limit`` in a total order, with the exact row total on each.
+
+    Spark plans the page as a per-partition top ``offset + limit``; the total
+    is an uncorrelated scalar subquery evaluated once.
+    """
+    rows = df.select(*columns)
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    return rows.orderBy(*order).offset(offset).limit(limit).withColumn("total", total)
+
+
 def top_dealers_by_revenue(kpis: DataFrame, k: int = 10) -> DataFrame:
     """Dealers (by name, region and group name) with the highest revenue."""
     keys = ["concession_name", "region", "group_name"]

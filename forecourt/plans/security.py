@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import mutation
+from forecourt.operators.questions import page_with_total
 from forecourt.operators.joins import bounded_broadcast
 from forecourt.operators.security import (
     SECURED_MARTS,
@@ -114,14 +115,13 @@ def paged_detail_read(
         visible = detail.join(groups, "group_id", "left_semi")
     else:
         visible = tenant_view(detail, t.role_grants, sp_role)
-    visible = visible.select("listing_id", "sale_date", "concession_id", "price")
-    total = visible.agg(F.count(F.lit(1))).scalar()
-    page = (
-        visible.orderBy(F.col("sale_date").desc(), F.col("listing_id").asc(), F.col("price").asc())
-        .offset(offset)
-        .limit(limit)
+    return page_with_total(
+        visible,
+        ["listing_id", "sale_date", "concession_id", "price"],
+        [F.col("sale_date").desc(), F.col("listing_id").asc(), F.col("price").asc()],
+        offset,
+        limit,
     )
-    return page.withColumn("total", total)
 
 
 def visibility(entitlements: DataFrame, memberships: DataFrame) -> tuple[DataFrame, DataFrame]:

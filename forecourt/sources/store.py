@@ -41,6 +41,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """True when a path pattern (with ``*``) matches at least one path."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     versions = [int(m.group(1)) for d in list_dirs(spark, table_dir) if (m := _VERSION_DIR.match(d))]
     return max(versions) if versions else None

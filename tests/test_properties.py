@@ -178,3 +178,43 @@ def test_secured_views_agree_with_rls_filter(spark, small_root):
         through_views = sum(r.rows for r in report if r.view == "v_listings_detail")
         direct = security.rls_visible_detail(spark, small_root, principal).count()
         assert through_views == direct, principal
+
+
+def test_composite_key_pads_and_never_truncates(spark):
+    df = spark.createDataFrame([("CON-7", dt.date(2025, 10, 4), 3), ("CON-7", dt.date(2025, 10, 4), 123456)],
+                               "e string, d date, s int")
+    got = [r[0] for r in df.select(cal.composite_key(F.col("e"), F.col("d"), F.col("s"))).collect()]
+    assert got == ["CON-7-20251004-0003", "CON-7-20251004-123456"]
+
+
+def test_open_days_removes_sundays(spark):
+    df = spark.createDataFrame([(dt.date(2025, 10, d),) for d in range(1, 15)], "d date")
+    kept = [r.d for r in cal.open_days(df, "d").collect()]
+    assert len(kept) == 12 and all(d.isoweekday() != 7 for d in kept)
+
+
+def test_hash_assign_is_stable_and_uses_every_member(spark):
+    members = spark.createDataFrame([(f"M{i}",) for i in range(5)], "member string")
+    rows = spark.createDataFrame([(f"k{i}",) for i in range(2000)], "key string")
+    a = {r.key: r.member for r in cal.hash_assign(rows, "key", members, "member", "s").collect()}
+    b = {r.key: r.member for r in cal.hash_assign(rows.repartition(3), "key", members, "member", "s").collect()}
+    assert a == b and len(a) == 2000 and set(a.values()) == {f"M{i}" for i in range(5)}
+    want = {k: f"M{int(hashlib.md5(f'{k}:s'.encode()).hexdigest()[:8], 16) % 5}" for k in a}
+    assert a == want
+
+
+def test_assign_by_coverage_prefers_covering_owners(spark):
+    owners = spark.createDataFrame([("G1", ["north"]), ("G2", ["north", "south"]), ("G3", [])], "owner_id string, regions array<string>")
+    entities = spark.createDataFrame([("e1", "north"), ("e2", "south"), ("e3", "west"), ("e4", None)], "entity_id string, region string")
+    got = {r.entity_id: r.owner_id for r in cal.assign_by_coverage(entities, owners).collect()}
+    assert got["e1"] in {"G1", "G2"} and got["e2"] == "G2"
+    assert got["e3"] in {"G1", "G2", "G3"} and got["e4"] in {"G1", "G2", "G3"}
+    assert len(got) == 4
+
+
+def test_page_with_total(spark):
+    from forecourt.operators.questions import page_with_total
+
+    df = spark.createDataFrame([(i, i % 3) for i in range(100)], "id int, g int")
+    page = page_with_total(df, ["id"], [F.col("id").desc()], 10, 5).collect()
+    assert [r.id for r in page] == [89, 88, 87, 86, 85] and {r.total for r in page} == {100}
