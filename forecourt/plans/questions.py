@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import questions as q
 from forecourt.operators.joins import bounded_broadcast
+from forecourt.operators.marts import MART_KEYS
 from forecourt.operators.security import rls_filter
 from forecourt.plans import pipeline
 from forecourt.plans.pipeline import DETAIL_CTE, KPIS_CTE, MODELS_CTE, SCORECARD_CTE
@@ -21,13 +22,25 @@ from forecourt.sources.tables import Tables
 
 DEFAULT_PRINCIPAL = "platform.admin@corp.example"
 DEFAULT_AS_OF = dt.date(2026, 1, 31)
-REFERENCE_MODEL_ID = "MOD-01"
+DEFAULT_MODEL_ID = "MOD-01"
 
 
-def secured_marts(spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL) -> dict[str, DataFrame]:
-    """The four marts as ``principal`` sees them; model performance is not filtered."""
+def secured_marts(
+    spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
+) -> dict[str, DataFrame]:
+    """The four marts as ``principal`` sees them; model performance is not filtered.
+
+    With ``store_root`` the marts are read from a refreshed store (see
+    ``forecourt.streaming.refresh``) instead of being computed from the
+    landed rows, which is how questions run against large data.
+    """
     t = Tables(spark, root)
-    marts = pipeline.marts(spark, root)
+    if store_root is None:
+        marts = pipeline.marts(spark, root)
+    else:
+        from forecourt.streaming.refresh import Store, read_mart
+
+        marts = {m: read_mart(spark, Store(store_root), m) for m in MART_KEYS}
     ent, mem = t.entitlements, t.memberships
     return {
         "concession_daily_kpis": rls_filter(marts["concession_daily_kpis"], ent, mem, principal),
@@ -42,62 +55,92 @@ def _catalogue_value(spark: SparkSession, root: str, column: str, model_id: str)
     return bounded_broadcast(models.filter(F.col("model_id") == F.lit(model_id)).select(column).distinct())
 
 
-def top_dealers_by_revenue(spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL) -> DataFrame:
-    return q.top_dealers_by_revenue(secured_marts(spark, root, principal)["concession_daily_kpis"])
+def top_dealers_by_revenue(
+    spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
+) -> DataFrame:
+    return q.top_dealers_by_revenue(secured_marts(spark, root, principal, store_root)["concession_daily_kpis"])
 
 
-def ev_share_by_group(spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL) -> DataFrame:
-    return q.ev_share_by_group(secured_marts(spark, root, principal)["group_scorecard"])
+def ev_share_by_group(
+    spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
+) -> DataFrame:
+    return q.ev_share_by_group(secured_marts(spark, root, principal, store_root)["group_scorecard"])
 
 
-def best_selling_models(spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL) -> DataFrame:
-    return q.best_selling_models(secured_marts(spark, root, principal)["model_performance"])
+def best_selling_models(
+    spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
+) -> DataFrame:
+    return q.best_selling_models(secured_marts(spark, root, principal, store_root)["model_performance"])
 
 
 def used_price_by_year(
-    spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, model_id: str = REFERENCE_MODEL_ID
+    spark: SparkSession,
+    root: str,
+    principal: str = DEFAULT_PRINCIPAL,
+    model_id: str = DEFAULT_MODEL_ID,
+    store_root: str | None = None,
 ) -> DataFrame:
-    detail = secured_marts(spark, root, principal)["listings_detail"]
+    detail = secured_marts(spark, root, principal, store_root)["listings_detail"]
     model = _catalogue_value(spark, root, "model", model_id)
     return q.used_price_by_year(detail.join(model, "model", "left_semi"), model=None)
 
 
-def monthly_ev_trend(spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL) -> DataFrame:
-    return q.monthly_ev_trend(secured_marts(spark, root, principal)["concession_daily_kpis"])
+def monthly_ev_trend(
+    spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
+) -> DataFrame:
+    return q.monthly_ev_trend(secured_marts(spark, root, principal, store_root)["concession_daily_kpis"])
 
 
-def best_ev_group(spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL) -> DataFrame:
-    return q.best_ev_group(secured_marts(spark, root, principal)["group_scorecard"])
+def best_ev_group(
+    spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
+) -> DataFrame:
+    return q.best_ev_group(secured_marts(spark, root, principal, store_root)["group_scorecard"])
 
 
-def top_models_by_revenue(spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL) -> DataFrame:
-    return q.top_models_by_revenue(secured_marts(spark, root, principal)["model_performance"])
+def top_models_by_revenue(
+    spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
+) -> DataFrame:
+    return q.top_models_by_revenue(secured_marts(spark, root, principal, store_root)["model_performance"])
 
 
 def best_model_of_month(
-    spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, as_of: dt.date = DEFAULT_AS_OF
+    spark: SparkSession,
+    root: str,
+    principal: str = DEFAULT_PRINCIPAL,
+    as_of: dt.date = DEFAULT_AS_OF,
+    store_root: str | None = None,
 ) -> DataFrame:
-    return q.best_model_of_month(secured_marts(spark, root, principal)["model_performance"], as_of)
+    return q.best_model_of_month(secured_marts(spark, root, principal, store_root)["model_performance"], as_of)
 
 
-def group_revenue_and_new_share(spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL) -> DataFrame:
-    return q.group_revenue_and_new_share(secured_marts(spark, root, principal)["concession_daily_kpis"])
+def group_revenue_and_new_share(
+    spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
+) -> DataFrame:
+    return q.group_revenue_and_new_share(secured_marts(spark, root, principal, store_root)["concession_daily_kpis"])
 
 
 def used_price_by_model(
-    spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, model_id: str = REFERENCE_MODEL_ID
+    spark: SparkSession,
+    root: str,
+    principal: str = DEFAULT_PRINCIPAL,
+    model_id: str = DEFAULT_MODEL_ID,
+    store_root: str | None = None,
 ) -> DataFrame:
-    detail = secured_marts(spark, root, principal)["listings_detail"]
+    detail = secured_marts(spark, root, principal, store_root)["listings_detail"]
     brand = _catalogue_value(spark, root, "brand", model_id)
     return q.used_price_by_model(detail.join(brand, "brand", "left_semi"), brand=None)
 
 
-def top_dealers_by_new(spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL) -> DataFrame:
-    return q.top_dealers_by_new(secured_marts(spark, root, principal)["concession_daily_kpis"])
+def top_dealers_by_new(
+    spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
+) -> DataFrame:
+    return q.top_dealers_by_new(secured_marts(spark, root, principal, store_root)["concession_daily_kpis"])
 
 
-def named_measures_by_group(spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL) -> DataFrame:
-    m = secured_marts(spark, root, principal)
+def named_measures_by_group(
+    spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
+) -> DataFrame:
+    m = secured_marts(spark, root, principal, store_root)
     return q.named_measures_by_group(m["concession_daily_kpis"], m["listings_detail"])
 
 

@@ -41,6 +41,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) without running a Spark job."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def glob_matches(spark: SparkSession, pattern: str) -> bool:
     """True when a path pattern (with ``*``) matches at least one path."""
     fs, p = _fs(spark, pattern)

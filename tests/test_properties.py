@@ -218,3 +218,15 @@ def test_page_with_total(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(100)], "id int, g int")
     page = page_with_total(df, ["id"], [F.col("id").desc()], 10, 5).collect()
     assert [r.id for r in page] == [89, 88, 87, 86, 85] and {r.total for r in page} == {100}
+
+
+def test_questions_from_a_refreshed_store_match_recomputed_marts(spark, small_root):
+    from forecourt.plans import questions, refresh
+
+    store_root = tempfile.mkdtemp(prefix="forecourt-store-")
+    refresh.full_refresh(spark, small_root, store_root).collect()
+    for job in (questions.top_dealers_by_revenue, questions.ev_share_by_group, questions.best_selling_models,
+                questions.used_price_by_model, questions.named_measures_by_group):
+        fresh = sorted(map(tuple, job(spark, small_root).collect()), key=str)
+        stored = sorted(map(tuple, job(spark, small_root, store_root=store_root).collect()), key=str)
+        assert fresh == stored, job.__name__
