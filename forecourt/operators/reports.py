@@ -310,3 +310,39 @@ def region_energy_mix(detail: DataFrame) -> DataFrame:
             "other_pct"
         ),
     )
+
+
+def restated_revenue(silver: DataFrame) -> DataFrame:
+    """Revenue per sale month as first reported versus after re-landed corrections.
+
+    For each listing id the first copy is the earliest landed (then the
+    smallest source file) and the current copy the latest landed (then the
+    greatest source file); remaining ties go to the smallest listing values.
+    Listings are counted in the sale month of their current copy.  Both
+    copies come from windows over the same listing-id partitioning, so the
+    rows are shuffled once.
+    """
+    rest = [F.col(c).asc_nulls_first() for c in ("sale_date", "concession_id", "price")]
+    by_id = Window.partitionBy("listing_id")
+    first_order = by_id.orderBy(F.col("landed_at").asc(), F.col("source_file").asc(), *rest)
+    latest_order = by_id.orderBy(F.col("landed_at").desc(), F.col("source_file").desc(), *rest)
+    ranked = silver.select(
+        "listing_id",
+        "sale_date",
+        "price",
+        F.row_number().over(first_order).alias("_first"),
+        F.row_number().over(latest_order).alias("_latest"),
+    )
+    per_listing = ranked.groupBy("listing_id").agg(
+        F.max(F.when(F.col("_first") == 1, F.col("price"))).alias("first_price"),
+        F.max(F.when(F.col("_latest") == 1, F.col("price"))).alias("latest_price"),
+        F.max(F.when(F.col("_latest") == 1, F.col("sale_date"))).alias("sale_date"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+    return per_listing.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.sum(F.col("first_price").cast("long")).alias("first_revenue"),
+        F.sum(F.col("latest_price").cast("long")).alias("latest_revenue"),
+        F.count_if(F.col("first_price") != F.col("latest_price")).alias("corrected_listings"),
+        F.sum(F.col("copies") - 1).alias("extra_copies"),
+    ).withColumn("restatement", F.col("latest_revenue") - F.col("first_revenue"))

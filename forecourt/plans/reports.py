@@ -256,3 +256,31 @@ SELECT region, year, month, CAST(listings AS BIGINT) AS listings,
        CAST((listings - ev - hy - co) * 100 AS DOUBLE) / listings AS other_pct
 FROM g"""
 )
+
+
+def restated_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per sale month as first reported and after re-landed corrections."""
+    return r.restated_revenue(pipeline.silver(spark, root))
+
+
+RESTATED_REVENUE_BY_MONTH_SQL = (
+    "WITH "
+    + SILVER_CTE
+    + """,
+f AS (SELECT listing_id, price FROM silver
+      QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY landed_at ASC, source_file ASC,
+              sale_date ASC NULLS FIRST, concession_id ASC NULLS FIRST, price ASC NULLS FIRST) = 1),
+l AS (SELECT listing_id, price, sale_date FROM silver
+      QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY landed_at DESC, source_file DESC,
+              sale_date ASC NULLS FIRST, concession_id ASC NULLS FIRST, price ASC NULLS FIRST) = 1),
+c AS (SELECT listing_id, count(*) AS copies FROM silver GROUP BY listing_id),
+j AS (SELECT l.listing_id, f.price AS first_price, l.price AS latest_price, l.sale_date, c.copies
+      FROM l JOIN f USING (listing_id) JOIN c USING (listing_id))
+SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
+       CAST(count(*) AS BIGINT) AS listings, CAST(sum(first_price) AS BIGINT) AS first_revenue,
+       CAST(sum(latest_price) AS BIGINT) AS latest_revenue,
+       CAST(count(*) FILTER (WHERE first_price <> latest_price) AS BIGINT) AS corrected_listings,
+       CAST(sum(copies - 1) AS BIGINT) AS extra_copies,
+       CAST(sum(latest_price) - sum(first_price) AS BIGINT) AS restatement
+FROM j GROUP BY ALL"""
+)

@@ -230,3 +230,27 @@ def test_questions_from_a_refreshed_store_match_recomputed_marts(spark, small_ro
         fresh = sorted(map(tuple, job(spark, small_root).collect()), key=str)
         stored = sorted(map(tuple, job(spark, small_root, store_root=store_root).collect()), key=str)
         assert fresh == stored, job.__name__
+
+
+def test_parse_int_agrees_with_the_text_rule_on_random_text(spark):
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789 -+.,ae\t") + ["١", "０"])
+    texts = st.lists(st.text(alphabet, max_size=12) | st.integers(-(2**33), 2**33).map(str), min_size=1, max_size=60)
+
+    def rule(v):
+        t = v.strip(" ")
+        if re.fullmatch(r"-?[0-9]+", t) and -(2**31) <= int(t) < 2**31:
+            return int(t)
+        return None
+
+    @settings(max_examples=15, deadline=None)
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "v string")
+        assert [r[0] for r in df.select(parse_int("v")).collect()] == [rule(v) for v in values]
+
+    check()
