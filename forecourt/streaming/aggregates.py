@@ -81,9 +81,12 @@ def _first_copy_function(columns: list[str], order: list[str]):
         frames = list(batches)
         if state.exists:
             return
-        rows = pd.concat(frames, ignore_index=True)
-        best = rows.sort_values(by=order, ascending=True, na_position="first", kind="mergesort").head(1)
         state.update((True,))
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) == 1:
+            yield rows[columns]
+            return
+        best = rows.sort_values(by=order, ascending=True, na_position="first", kind="mergesort").head(1)
         yield best[columns]
 
     return first_copy
