@@ -15,18 +15,22 @@ from forecourt.sources.tables import Tables
 
 
 def landed(spark: SparkSession, root: str) -> DataFrame:
+    """The landed rows of a table folder."""
     return Tables(spark, root).landed_listings
 
 
 def bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze rows of a table folder."""
     return quality.bronze_listings(landed(spark, root))
 
 
 def silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows of a table folder."""
     return quality.silver_listings(bronze(spark, root))
 
 
 def marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four marts of a table folder, computed from its landed rows."""
     t = Tables(spark, root)
     return mart_ops.build_marts(silver(spark, root), t.dealers, t.calendar_days)
 
@@ -47,20 +51,24 @@ def quality_rule_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def concession_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Dealer-day KPI mart."""
     t = Tables(spark, root)
     return mart_ops.concession_daily_kpis(silver(spark, root), t.dealers, t.calendar_days)
 
 
 def model_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Model-version monthly performance mart."""
     return mart_ops.model_performance(silver(spark, root))
 
 
 def group_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Dealer-group monthly scorecard mart."""
     t = Tables(spark, root)
     return mart_ops.group_scorecard(silver(spark, root), t.dealers)
 
 
 def listings_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Listing detail mart."""
     t = Tables(spark, root)
     return mart_ops.listings_detail(silver(spark, root), t.dealers, t.calendar_days)
 

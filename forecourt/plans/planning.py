@@ -28,6 +28,7 @@ def build_calendar(spark: SparkSession, root: str, start=None, end=None) -> Data
 
 
 def seasonal_expectation(spark: SparkSession, root: str) -> DataFrame:
+    """Expected volume of every dealer on every day of the sales span."""
     start, end = sales_span(spark, root)
     return cal.seasonal_expectation(Tables(spark, root).dealers, start, end)
 
@@ -72,6 +73,7 @@ def stable_bucket_assign(spark: SparkSession, root: str, n: int = BUCKETS, salt:
 
 
 def age_band(age) -> F.Column:
+    """Age band of a used vehicle: 1-2, 3-5 or 6+ years (NULL below one year)."""
     return (
         F.when(F.col(age).between(1, 2), "1-2")
         .when(F.col(age).between(3, 5), "3-5")

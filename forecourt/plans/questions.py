@@ -58,18 +58,21 @@ def _catalogue_value(spark: SparkSession, root: str, column: str, model_id: str)
 def top_dealers_by_revenue(
     spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
 ) -> DataFrame:
+    """Top ten dealers by revenue, with volume and revenue-weighted mean price."""
     return q.top_dealers_by_revenue(secured_marts(spark, root, principal, store_root)["concession_daily_kpis"])
 
 
 def ev_share_by_group(
     spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
 ) -> DataFrame:
+    """Electric share of listings per dealer group, highest first."""
     return q.ev_share_by_group(secured_marts(spark, root, principal, store_root)["group_scorecard"])
 
 
 def best_selling_models(
     spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
 ) -> DataFrame:
+    """Ten best-selling model versions, with revenue and mean monthly price."""
     return q.best_selling_models(secured_marts(spark, root, principal, store_root)["model_performance"])
 
 
@@ -80,6 +83,7 @@ def used_price_by_year(
     model_id: str = DEFAULT_MODEL_ID,
     store_root: str | None = None,
 ) -> DataFrame:
+    """Mean used price and mileage of one model per registration year."""
     detail = secured_marts(spark, root, principal, store_root)["listings_detail"]
     model = _catalogue_value(spark, root, "model", model_id)
     return q.used_price_by_year(detail.join(model, "model", "left_semi"), model=None)
@@ -88,18 +92,21 @@ def used_price_by_year(
 def monthly_ev_trend(
     spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
 ) -> DataFrame:
+    """Electric volume and share per calendar month."""
     return q.monthly_ev_trend(secured_marts(spark, root, principal, store_root)["concession_daily_kpis"])
 
 
 def best_ev_group(
     spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
 ) -> DataFrame:
+    """The dealer group with the highest electric share."""
     return q.best_ev_group(secured_marts(spark, root, principal, store_root)["group_scorecard"])
 
 
 def top_models_by_revenue(
     spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
 ) -> DataFrame:
+    """Three model versions with the highest revenue."""
     return q.top_models_by_revenue(secured_marts(spark, root, principal, store_root)["model_performance"])
 
 
@@ -110,12 +117,14 @@ def best_model_of_month(
     as_of: dt.date = DEFAULT_AS_OF,
     store_root: str | None = None,
 ) -> DataFrame:
+    """The model with the most listings in the month of a date."""
     return q.best_model_of_month(secured_marts(spark, root, principal, store_root)["model_performance"], as_of)
 
 
 def group_revenue_and_new_share(
     spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
 ) -> DataFrame:
+    """Dealer groups ranked by revenue, with their share of new vehicles."""
     return q.group_revenue_and_new_share(secured_marts(spark, root, principal, store_root)["concession_daily_kpis"])
 
 
@@ -126,6 +135,7 @@ def used_price_by_model(
     model_id: str = DEFAULT_MODEL_ID,
     store_root: str | None = None,
 ) -> DataFrame:
+    """Mean used price per model of one brand."""
     detail = secured_marts(spark, root, principal, store_root)["listings_detail"]
     brand = _catalogue_value(spark, root, "brand", model_id)
     return q.used_price_by_model(detail.join(brand, "brand", "left_semi"), brand=None)
@@ -134,12 +144,14 @@ def used_price_by_model(
 def top_dealers_by_new(
     spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
 ) -> DataFrame:
+    """Ten dealers with the most new vehicles."""
     return q.top_dealers_by_new(secured_marts(spark, root, principal, store_root)["concession_daily_kpis"])
 
 
 def named_measures_by_group(
     spark: SparkSession, root: str, principal: str = DEFAULT_PRINCIPAL, store_root: str | None = None
 ) -> DataFrame:
+    """Total revenue and mean price per dealer group, through the named measures."""
     m = secured_marts(spark, root, principal, store_root)
     return q.named_measures_by_group(m["concession_daily_kpis"], m["listings_detail"])
 
@@ -165,6 +177,7 @@ def first_two_brands(spark: SparkSession, root: str) -> tuple[str, str]:
 
 
 def named_filter_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of listing detail kept by each named filter and synonym."""
     detail = pipeline.marts(spark, root)["listings_detail"]
     return q.named_filter_counts(detail, first_two_brands(spark, root))
 

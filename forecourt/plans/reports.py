@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import reports as r
 from forecourt.plans import pipeline
-from forecourt.plans.pipeline import KPIS_CTE, MARTS_CTE, SCORECARD_CTE, SILVER_CTE, TYPED_CTE
+from forecourt.plans.pipeline import KPIS_CTE, MARTS_CTE, SCORECARD_CTE, SILVER_CTE
 from forecourt.plans.span import sales_span
 from forecourt.sources.tables import Tables
 

@@ -144,11 +144,13 @@ def publish_snapshot(df: DataFrame, target: str, keys: list[str] | tuple[str, ..
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location: str) -> bool:
     """Create a database and Parquet table if absent; return True when it was created.
 
-    An existing table keeps its rows.
+    An existing table keeps its rows.  A new database is placed beside the
+    table's folder, so nothing is written under the session's default
+    warehouse.
     """
     if "." in name:
         database = name.split(".", 1)[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location.rstrip('/')}_database'")
     if spark.catalog.tableExists(name):
         return False
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
