@@ -183,4 +183,9 @@ def load_dimension(
 
 
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
-    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    """A table's properties, with its comment under ``comment``."""
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    description = spark.catalog.getTable(name).description
+    if description is not None:
+        props["comment"] = description
+    return props
