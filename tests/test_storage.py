@@ -65,3 +65,35 @@ def test_land_partition_replaces_only_its_day(spark):
     scan = {r.sale_date.isoformat(): (r.rows, r.files) for r in landing.partition_scan(spark, root).collect()}
     assert scan == {"2025-10-01": (3, len(day1_files)), "2025-10-02": (4, 1)}
     assert sorted(glob.glob(os.path.join(root, "sale_date=2025-10-01", "*.csv"))) == day1_files
+
+
+def test_full_refresh_twice_gives_the_same_counts(spark, small_root):
+    from forecourt.plans import refresh
+
+    runs = [
+        sorted(map(tuple, refresh.full_refresh(spark, small_root, tempfile.mkdtemp(prefix="forecourt-store-")).collect()))
+        for _ in range(2)
+    ]
+    assert runs[0] == runs[1] and len(runs[0]) == 6
+
+
+def test_month_refresh_leaves_untouched_months_unwritten(spark, small_root):
+    from forecourt.operators import quality
+    from forecourt.sources.tables import Tables
+    from forecourt.streaming import refresh as r
+
+    t = Tables(spark, small_root)
+    target = r.Store(tempfile.mkdtemp(prefix="forecourt-store-"))
+    silver = quality.silver_from_landed(t.landed_listings)
+    month = F.date_format("sale_date", "yyyy-MM")
+    r.write_silver_batch(silver.filter(month != "2025-12"), target.batch("silver", 0))
+    r.refresh_marts(spark, target, t.dealers, t.calendar_days)
+    october = os.path.join(target.mart("listings_detail"), "sale_month=2025-10")
+    before = {f: os.path.getmtime(f) for f in glob.glob(os.path.join(october, "*.parquet"))}
+    r.write_silver_batch(silver.filter(month == "2025-12"), target.batch("silver", 1))
+    assert r.refresh_marts(spark, target, t.dealers, t.calendar_days) == ["2025-12"]
+    after = {f: os.path.getmtime(f) for f in glob.glob(os.path.join(october, "*.parquet"))}
+    assert before and before == after
+    assert r.read_mart(spark, target, "listings_detail").count() == (
+        silver.join(t.dealers.select("concession_id"), "concession_id", "left_semi").count()
+    )
