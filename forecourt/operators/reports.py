@@ -346,3 +346,35 @@ def restated_revenue(silver: DataFrame) -> DataFrame:
         F.count_if(F.col("first_price") != F.col("latest_price")).alias("corrected_listings"),
         F.sum(F.col("copies") - 1).alias("extra_copies"),
     ).withColumn("restatement", F.col("latest_revenue") - F.col("first_revenue"))
+
+
+def dealer_price_position(detail: DataFrame) -> DataFrame:
+    """Each dealer's mean price per model version and sale month against all dealers' mean.
+
+    Prices are summed per dealer first; the market figures come from a
+    window over those dealer rows, so each window partition holds one row per
+    dealer selling the model that month.  The index is computed from the
+    integer sums with a single division.
+    """
+    keys = ["brand", "model", "version", F.year("sale_date").alias("year"), F.month("sale_date").alias("month")]
+    per_dealer = detail.groupBy("concession_id", *keys).agg(
+        F.count(F.lit(1)).alias("listings"), F.sum(F.col("price").cast("long")).alias("_revenue")
+    )
+    market = Window.partitionBy("brand", "model", "version", "year", "month")
+    with_market = per_dealer.withColumns(
+        {"_m_revenue": F.sum("_revenue").over(market), "_m_listings": F.sum("listings").over(market)}
+    )
+    return with_market.select(
+        "concession_id",
+        "brand",
+        "model",
+        "version",
+        "year",
+        "month",
+        "listings",
+        (F.col("_revenue") / F.col("listings")).alias("avg_price"),
+        (F.col("_m_revenue") / F.col("_m_listings")).alias("market_avg_price"),
+        (F.col("_revenue") * F.col("_m_listings") * 100 / (F.col("listings") * F.col("_m_revenue"))).alias(
+            "price_index_pct"
+        ),
+    )

@@ -284,3 +284,25 @@ SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGE
        CAST(sum(latest_price) - sum(first_price) AS BIGINT) AS restatement
 FROM j GROUP BY ALL"""
 )
+
+
+def dealer_price_position(spark: SparkSession, root: str) -> DataFrame:
+    """Dealer mean prices per model version and month against the all-dealer mean."""
+    return r.dealer_price_position(pipeline.listings_detail(spark, root))
+
+
+DEALER_PRICE_POSITION_SQL = (
+    "WITH "
+    + MARTS_CTE
+    + """,
+d AS (SELECT concession_id, brand, model, version, CAST(year(sale_date) AS INTEGER) AS year,
+             CAST(month(sale_date) AS INTEGER) AS month, count(*) AS listings, sum(price) AS revenue
+      FROM detail GROUP BY ALL),
+m AS (SELECT *, sum(revenue) OVER w AS m_revenue, sum(listings) OVER w AS m_listings FROM d
+      WINDOW w AS (PARTITION BY brand, model, version, year, month))
+SELECT concession_id, brand, model, version, year, month, CAST(listings AS BIGINT) AS listings,
+       CAST(revenue AS DOUBLE) / listings AS avg_price,
+       CAST(m_revenue AS DOUBLE) / m_listings AS market_avg_price,
+       CAST(revenue * m_listings * 100 AS DOUBLE) / (listings * m_revenue) AS price_index_pct
+FROM m"""
+)

@@ -24,7 +24,7 @@ JOBS = [
     reports.dealer_group_drift, reports.revenue_reconciliation, reports.closed_day_listings,
     reports.dealer_day_grid, reports.listing_id_format_check, reports.price_band_outliers,
     reports.depreciation_check, reports.rolling_7day_dealer_revenue, reports.group_month_over_month,
-    reports.dealer_month_ranking, reports.region_energy_mix, reports.restated_revenue_by_month,
+    reports.dealer_month_ranking, reports.region_energy_mix, reports.restated_revenue_by_month, reports.dealer_price_position,
     planning.build_calendar, planning.seasonal_baseline, planning.expand_expected_slots,
     planning.fit_seasonal_factors, planning.next_open_landing_date, planning.dealer_region_coverage,
     planning.stable_bucket_assign, planning.weighted_category_assign,
