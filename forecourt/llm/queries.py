@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import decontam, langid, mixing, sharding, simhash, substrings, topk
+from forecourt.llm import ctw, decontam, langid, mixing, secret_scan, sharding, simhash, substrings, topk
 from forecourt.session import scratch_path
 from forecourt.sources.tables import read_table
 
@@ -87,3 +87,38 @@ def kept_words(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages that earlier ones have."""
     found = substrings.remove_repeated(read_table(spark, root, "documents").select("doc_id", "text"))
     return found.select("doc.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probability(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of each document under a byte and a word model, learned from four fifths."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = ctw.score(docs, docs.filter(_fold(5) != 1))
+    return found.select("doc.doc_id", "n_tokens", "n_known", "train_tokens", "word_score", "score").select(
+        "doc_id",
+        (_fold(5) == 1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("word_score").alias("base_score"),
+        "score",
+    )
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in each document: how many of each known shape, and where all spans lie."""
+    found = secret_scan.find_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
+
+    return found.select(
+        "doc.doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(joined(F.filter("spans", lambda s: s.kind != "entropy")), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
