@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import ctw, decontam, langid, mixing, secret_scan, sharding, simhash, substrings, topk
+from forecourt.llm import ctw, decontam, langid, mixing, secret_scan, sharding, simhash, substrings, topk, toxicity
 from forecourt.session import scratch_path
 from forecourt.sources.tables import read_table
 
@@ -122,3 +122,14 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(joined(F.filter("spans", lambda s: s.kind != "entropy")), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, by a model that never saw a quarter of the labels."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").filter(_fold(4) != 2).select("doc_id", "toxic")
+    model = toxicity.fit(docs.join(labels, "doc_id"))
+    found = toxicity.score(docs, model).select("doc.doc_id", "score")
+    return found.select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
