@@ -7,7 +7,9 @@
    of differing bits, so links lie within that distance.
 3. Two grid points at distance 2 or less share a grid point at distance 1 or
    less from both.  Every fingerprint visits its own point and those next to
-   it; a fingerprint that meets no other there has no link.
+   it; a fingerprint that meets no other there has no link.  Those that do are
+   sifted once more with segments of every sixteenth bit, since chance meetings
+   grow with the square of the corpus and seldom happen twice.
 4. The rest is verified exactly by the same idea on the bits themselves: two
    fingerprints differ in at most two bits if and only if one of the 65 words
    that differ from each in at most one bit is common to both.  Those that
@@ -72,17 +74,25 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
     )
 
 
-def links(prints: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that connect all distinct fingerprints differing in at most two bits."""
+def _neighbours(prints: DataFrame, masks: list[int]) -> DataFrame:
+    """The fingerprints whose bit counts under sixteen 4-bit ``masks`` lie within distance 2 of another's."""
     # A grid point in base 7: sixteen digits from 0 to 4, and room for a step up.
     steps = [7**segment for segment in range(16)]
-    point = " + ".join(f"{step}L * bit_count(shiftrightunsigned(fingerprint, {4 * s}) & 15L)" for s, step in enumerate(steps))
-    near = ", ".join(f"{step}L, -{step}L" for step in steps)
-    visits = prints.select("fingerprint", F.expr(point).alias("point")).select(
-        "fingerprint", F.expr(f"explode(transform(array(0L, {near}), step -> point + step))").alias("cell")
-    )
+    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+    bits = [F.bit_count(F.col("fingerprint").bitwiseAND(F.lit(mask))) for mask in signed]
+    point = sum((F.lit(step).cast("long") * count for step, count in zip(steps, bits)), F.lit(0))
+    moves = F.array(*[F.lit(move).cast("long") for step in [0, *steps] for move in {step, -step}])
+    visits = prints.select("fingerprint", point.alias("point")).select("fingerprint", F.explode(moves).alias("move"), "point")
+    visits = visits.select("fingerprint", (F.col("point") + F.col("move")).alias("cell"))
     shared = visits.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-    met = visits.join(shared.filter("low < high").select("cell"), "cell", "left_semi").select("fingerprint").distinct()
+    return visits.join(shared.filter("low < high").select("cell"), "cell", "left_semi").select("fingerprint").distinct()
+
+
+def links(prints: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that connect all distinct fingerprints differing in at most two bits."""
+    met = prints
+    for masks in ([15 << (4 * s) for s in range(16)], [0x0001000100010001 << s for s in range(16)]):
+        met = saved(_neighbours(met, masks), "fingerprints-with-neighbours")
     flips = ", ".join(["0L", *(f"{1 << b}L" for b in range(63)), "-9223372036854775807L - 1L"])
     middles = met.select("fingerprint", F.expr(f"explode(transform(array({flips}), m -> fingerprint ^ m))").alias("middle"))
     stars = middles.groupBy("middle").agg(F.collect_list("fingerprint").alias("members")).filter("size(members) > 1")
