@@ -44,6 +44,9 @@ BUCKET_BYTES = 32 << 20
 BROADCAST_BYTES = 48 << 20
 
 _PACKED = "bucket int, n int, keys binary, docs binary, places binary"
+_SCHEMA = pa.schema(
+    [("bucket", pa.int32()), ("n", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary()), ("places", pa.binary())]
+)
 
 
 def _squeeze(values: np.ndarray) -> bytes:
@@ -55,6 +58,24 @@ def _stretch(data: bytes, n: int) -> np.ndarray:
     return np.cumsum(np.frombuffer(pa.decompress(data, 8 * n, "zstd", asbytes=True), np.int64))
 
 
+def _pack(bucket: int, keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> dict:
+    return {
+        "bucket": bucket,
+        "n": len(docs),
+        "keys": keys.astype(np.uint32).tobytes(),
+        "docs": _squeeze(docs),
+        "places": _squeeze(places),
+    }
+
+
+def _deal(bucket: np.ndarray, buckets: int, keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> list[dict]:
+    """Entries packed into one row for each bucket."""
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    parts = [(int(one), order[edges[one] : edges[one + 1]]) for one in np.flatnonzero(np.diff(edges))]
+    return [_pack(one, keys[at] if len(keys) else keys, docs[at], places[at]) for one, at in parts]
+
+
 def shared(keys: np.ndarray, docs: np.ndarray, later: bool) -> tuple[np.ndarray, np.ndarray]:
     """Which entries share their key with another document, and which belong to the key's smallest.
 
@@ -74,17 +95,11 @@ def shared(keys: np.ndarray, docs: np.ndarray, later: bool) -> tuple[np.ndarray,
 
 
 def _compare(rows: DataFrame, hashes, later: bool, buckets: int) -> DataFrame:
-    """``(doc, places)`` of the hashes that other documents share.
+    """Packed documents and places of the hashes that other documents share, dealt by document.
 
     ``hashes(batch)`` yields the keys, documents and places of a batch of ``rows``.
     """
 
-    def pack(bucket: int, keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-        values = [bucket, len(docs), keys.astype(np.uint32).tobytes(), _squeeze(docs), _squeeze(places)]
-        kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-        names = ["bucket", "n", "keys", "docs", "places"]
-        return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names)
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = list(hashes(batch))
@@ -94,14 +109,11 @@ def _compare(rows: DataFrame, hashes, later: bool, buckets: int) -> DataFrame:
             found, least = shared(keys, docs, later)
             if found.any():
                 # No keys: settled here, and only passed on.
-                yield pack(int(keys[0] % np.uint64(buckets)), keys[:0], docs[found], places[found])
+                known = _pack(int(keys[0] % np.uint64(buckets)), keys[:0], docs[found], places[found])
+                yield pa.RecordBatch.from_pylist([known], _SCHEMA)
             keys, docs, places = keys[least], docs[least], places[least]
-            bucket = (keys % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.int64)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            for one in np.flatnonzero(np.diff(edges)):
-                at = order[edges[one] : edges[one + 1]]
-                yield pack(int(one), keys[at] >> np.uint64(32), docs[at], places[at])
+            bucket = (keys % np.uint64(buckets)).astype(np.int64)
+            yield pa.RecordBatch.from_pylist(_deal(bucket, buckets, keys >> np.uint64(32), docs, places), _SCHEMA)
 
     def settle(table: pa.Table) -> pa.Table:
         docs, places, keys, known = [], [], [], []
@@ -115,31 +127,29 @@ def _compare(rows: DataFrame, hashes, later: bool, buckets: int) -> DataFrame:
         found, _ = shared(np.concatenate(mine) if mine else owner, owner, later)
         owner = np.concatenate([owner[found], *(docs[i] for i in known)])
         place = np.concatenate([place[found], *(places[i] for i in known)])
-        order = np.argsort(owner, kind="stable")
-        owner, place = owner[order], place[order]
-        first = np.flatnonzero(np.diff(owner, prepend=owner[:1] - 1)) if len(owner) else owner
-        offsets = pa.array(np.append(first, len(owner)), pa.int32())
-        lists = pa.ListArray.from_arrays(offsets, pa.array(place, pa.int32()))
-        return pa.table({"doc": pa.array(owner[first], pa.int64()), "places": lists})
+        return pa.Table.from_pylist(_deal(owner % buckets, buckets, owner[:0], owner, place), _SCHEMA)
 
-    return rows.mapInArrow(send, _PACKED).groupBy("bucket").applyInArrow(settle, "doc long, places array<int>")
+    return rows.mapInArrow(send, _PACKED).groupBy("bucket").applyInArrow(settle, _PACKED)
 
 
 def _spans(places: DataFrame, before: int, after: int) -> DataFrame:
     """``(doc, spans)``: the union of [place - before, place + after) as starts and ends in turn."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = []
-            for lists in batch.column(1):
-                at = np.unique(np.concatenate([x.values.to_numpy() for x in lists])).astype(np.int64)
-                gap = np.flatnonzero(np.diff(at) > before + after)
-                starts = np.maximum(at[np.append(0, gap + 1)] - before, 0)
-                spans.append(np.column_stack([starts, at[np.append(gap, len(at) - 1)] + after]).ravel())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(pa.int32()))], ["doc", "spans"])
-
-    gathered = places.groupBy("doc").agg(F.collect_list("places").alias("places"))
-    return gathered.mapInArrow(merge, "doc long, spans array<int>")
+    def merge(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        docs = np.concatenate([_stretch(row["docs"], row["n"]) for row in rows])
+        place = np.concatenate([_stretch(row["places"], row["n"]) for row in rows])
+        order = np.lexsort((place, docs))
+        docs, place = docs[order], place[order]
+        breaks = (docs[1:] != docs[:-1]) | (np.diff(place) > before + after)
+        low, high = np.flatnonzero(np.append(True, breaks)), np.flatnonzero(np.append(breaks, True))
+        limits = np.column_stack([np.maximum(place[low] - before, 0), place[high] + after]).ravel()
+        first = np.flatnonzero(np.append(True, docs[low][1:] != docs[low][:-1]))
+        offsets = pa.array(2 * np.append(first, len(low)), pa.int32())
+        spans = pa.ListArray.from_arrays(offsets, pa.array(limits, pa.int32()))
+        return pa.table({"doc": pa.array(docs[low][first], pa.int64()), "spans": spans})
+
+    return places.groupBy("bucket").applyInArrow(merge, "doc long, spans array<int>")
 
 
 def _small(spans: DataFrame) -> DataFrame:
