@@ -90,6 +90,7 @@ class _Alphabet:
 
     def logs(self, ones: np.ndarray) -> np.ndarray:
         """Log10 probabilities of the bytes in use, and of each other byte, from those of the decisions."""
+        ones = np.clip(ones, 1e-9, 1 - 1e-7)
         seen = np.log10(ones) @ self.to_ones.T + np.log10(1 - ones) @ self.to_zeros.T
         rest = np.maximum(1 - (10**seen).sum(1), 1e-12) / max(1, self.spare)
         return np.column_stack([seen, np.log10(rest)]).astype(np.float32)
@@ -106,59 +107,62 @@ def weigh(context: np.ndarray, byte: np.ndarray, count: np.ndarray, depth: int =
     column[used] = np.arange(len(used))
     letters = _Alphabet(used)
 
-    def level(part: slice, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The contexts of one length, with their zeros and ones at each decision."""
+    def level(part: slice, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The contexts of one length, with evidence, estimate and number of visits of each decision."""
         known, place = np.unique(context[part] >> (5 * (depth - length)), return_inverse=True)
         size = len(known) * len(used)
-        table = np.bincount(place * len(used) + column[byte[part]], count[part], size).reshape(len(known), -1)
-        return known, table @ letters.to_zeros, table @ letters.to_ones
+        table = np.bincount(place * len(used) + column[byte[part]], count[part], size).reshape(len(known), len(used))
+        own, estimate, seen = np.empty((3, len(known), letters.size), np.float32)
+        for low in range(0, len(known), 4096):
+            rows = slice(low, low + 4096)
+            zeros, ones = table[rows] @ letters.to_zeros, table[rows] @ letters.to_ones
+            own[rows], estimate[rows], seen[rows] = evidence(zeros, ones), (ones + 0.5) / (zeros + ones + 1), zeros + ones
+        return known, own, estimate, seen
+
+    def branch(part: slice) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+        """Log weighted probability of all contexts in ``part``, and what predictions need of the frequent ones."""
+        levels: list[tuple[np.ndarray, ...]] = []
+        for length in range(depth, 0, -1):
+            known, own, estimate, seen = level(part, length)
+            keep = seen[:, letters.path[0, 0]] >= least
+            if levels:
+                below = np.zeros_like(own)
+                np.add.at(below, np.searchsorted(known, longer >> 5), log)
+                log = np.logaddexp(own, below)
+                share = np.exp(own[keep] - log[keep])
+                log -= math.log(2)
+            else:
+                log, share = own, np.ones_like(own[keep])
+            longer = known
+            levels.append((known[keep], seen[keep] > 0, estimate[keep], share))
+        return log.sum(0, np.float64), levels[::-1]
 
     # Contexts that share the latest byte's class are a branch; one at a time bounds memory.
     edges = np.searchsorted(context >> (5 * (depth - 1)), np.arange(33))
     branches = [slice(a, b) for a, b in zip(edges[:-1], edges[1:]) if a < b]
-    sizes = []
+    sizes = [np.zeros(0)]
     for length in range(1, depth + 1):
         start = np.flatnonzero(np.diff(context >> (5 * (depth - length)), prepend=-1))
         sizes.append(np.add.reduceat(count, start) if len(start) else count)
     sizes = np.sort(np.concatenate(sizes))
     least = sizes[-most] if len(sizes) > most else 0
+    logs = np.empty((1 + int((sizes >= least).sum()), len(used) + 1), np.float32)
 
-    _, zeros, ones = level(slice(0, len(context)), 0) if len(context) else (0, *np.zeros((2, 1, letters.size)))
-    root = (ones + 0.5) / (zeros + ones + 1)
-    root_log = evidence(zeros, ones)
-    rows, total = [letters.logs(root)], 1
+    _, own, root, _ = level(slice(0, len(context)), 0) if len(context) else (0, 0, np.full((1, letters.size), 0.5), 0)
+    logs[0] = letters.logs(root.astype(np.float64))
+    share = np.exp(own - np.logaddexp(own, sum(branch(part)[0] for part in branches)))
+    total = 1
     found: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(depth)]
-
-    weighted: list[list[tuple]] = []
-    below_root = np.zeros_like(root_log)
-    for branch in branches:
-        levels: list[tuple] = []
-        for length in range(depth, 0, -1):
-            known, zeros, ones = level(branch, length)
-            own = evidence(zeros, ones)
-            share = np.ones_like(own)
-            log = own
-            if levels:
-                below = np.zeros_like(own)
-                np.add.at(below, np.searchsorted(known, levels[-1][0] >> 5), last_log)
-                both = np.logaddexp(own, below)
-                log, share = both - math.log(2), np.exp(own - both)
-            last_log = log
-            seen = zeros + ones
-            enough = seen[:, letters.path[0, 0]] >= least
-            levels.append((known, enough, seen > 0, ((ones + 0.5) / (seen + 1)).astype(np.float32), share.astype(np.float32)))
-        below_root += last_log.sum(0)
-        # Of the rare contexts only the logs above were needed.
-        weighted.append([tuple(x[own[1]] for x in own) for own in levels[::-1]])
-    share = np.exp(root_log - np.logaddexp(root_log, below_root))
-    for branch_levels in weighted:
+    for part in branches:
         parent, mixed, left, best = np.zeros(1, np.int64), share * root, 1 - share, root
-        for length, (known, _, seen, estimate, own) in enumerate(branch_levels):
+        for length, (known, seen, estimate, own) in enumerate(branch(part)[1]):
             up = np.searchsorted(parent, known >> 5) if length else np.zeros(len(known), np.int64)
             # Where a context has no evidence, the shorter one decides.
             best = np.where(seen, mixed[up] + left[up] * estimate, best[up])
-            rows.append(letters.logs(best))
-            found[length].append((known, np.arange(total, total + len(known))))
+            rows = np.arange(total, total + len(known))
+            for low in range(0, len(known), 4096):
+                logs[rows[low : low + 4096]] = letters.logs(best[low : low + 4096].astype(np.float64))
+            found[length].append((known, rows))
             total += len(known)
             mixed, left, parent = mixed[up] + left[up] * own * estimate, left[up] * (1 - own), known
     index = np.zeros(1, np.int32)
@@ -172,7 +176,7 @@ def weigh(context: np.ndarray, byte: np.ndarray, count: np.ndarray, depth: int =
     slot[parents] = np.arange(1, len(parents) + 1)
     last = np.full((len(parents) + 1) * 32, -1, np.int32)
     last[slot[known >> 5] * 32 + (known & 31)] = row
-    return Model(index, slot, last, column, np.concatenate(rows))
+    return Model(index, slot, last, column, logs)
 
 
 def code(texts: pa.Array, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
