@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import ctw, decontam, langid, mixing, secret_scan, sharding, simhash, substrings, topk, toxicity
+from forecourt.llm.scratch import saved
 from forecourt.session import scratch_path
 from forecourt.sources.tables import read_table
 
@@ -128,7 +129,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is toxic, by a model that never saw a quarter of the labels."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     labels = read_table(spark, root, "labels").filter(_fold(4) != 2).select("doc_id", "toxic")
-    model = toxicity.fit(docs.join(labels, "doc_id"))
+    # As many labels as the model is fitted on: few enough to send to every task.
+    chosen = saved(labels.orderBy(F.xxhash64("doc_id")).limit(toxicity.TRAINING_DOCS), "labels")
+    model = toxicity.fit(saved(docs.join(F.broadcast(chosen), "doc_id"), "labelled-documents"))
     found = toxicity.score(docs, model).select("doc.doc_id", "score")
     return found.select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
