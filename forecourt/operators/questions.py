@@ -207,10 +207,8 @@ def named_filters(df: DataFrame, *names: str, brands: tuple[str, str] | None = N
 
 
 def named_filter_counts(detail: DataFrame, brands: tuple[str, str]) -> DataFrame:
-    """Rows kept by each named filter and each synonym, counted in one pass."""
+    """Rows kept by each named filter, counted in one pass."""
     names = ["neuf", "occasion", "electrique", "brand_a", "brand_b"]
-    for canonical in ("neuf", "occasion", "electrique"):
-        names += [s for s in FILTER_SYNONYMS[canonical] if s != canonical]
     counts = detail.agg(*[F.count_if(named_filter(n, brands)).alias(f"f{i}") for i, n in enumerate(names)])
     rows = F.explode(
         F.array(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions import labels
 from forecourt.functions.columns import directory_date
 from forecourt.operators import calendar as cal
 from forecourt.plans import pipeline
@@ -72,24 +71,28 @@ def stable_bucket_assign(spark: SparkSession, root: str, n: int = BUCKETS, salt:
     return cal.stable_bucket(Tables(spark, root).dealers.select("concession_id"), "concession_id", n, salt)
 
 
-def age_band(age) -> F.Column:
-    """Age band of a used vehicle: 1-2, 3-5 or 6+ years (NULL below one year)."""
+def age_band(age: str) -> F.Column:
+    """Age band of a vehicle: 1-2, 3-5 or 6+ years; ``new`` below one year or of unknown age."""
     return (
         F.when(F.col(age).between(1, 2), "1-2")
         .when(F.col(age).between(3, 5), "3-5")
         .when(F.col(age) >= 6, "6+")
+        .otherwise("new")
     )
 
 
 def weighted_category_assign(spark: SparkSession, root: str, salt: str = CATEGORY_SALT) -> DataFrame:
-    """A used-vehicle condition per silver listing, in set shares by age band, from a keyed draw.
+    """A condition per silver listing, drawn in the shares observed in its age band.
 
-    Listings younger than a year (or of unknown age) have no band and get no
-    category.  The draw depends only on the listing id and the salt.
+    The draw depends only on the listing id and the salt.
     """
-    silver = pipeline.silver(spark, root).select("listing_id", "age")
-    banded = silver.withColumn("stratum", age_band("age"))
-    return cal.weighted_assign(banded, "listing_id", F.col("stratum"), labels.USED_CONDITION_WEIGHTS, salt)
+    silver = pipeline.silver(spark, root).select("listing_id", "age", "etat").withColumn("stratum", age_band("age"))
+    # One row for each band and condition label.
+    observed = silver.filter("etat IS NOT NULL").groupBy("stratum", "etat").count().orderBy("stratum", "etat").collect()
+    weights: dict[str, list[tuple[str, float]]] = {}
+    for row in observed:
+        weights.setdefault(row["stratum"], []).append((row["etat"], row["count"]))
+    return cal.weighted_assign(silver.drop("etat"), "listing_id", F.col("stratum"), weights, salt)
 
 
 # DuckDB reference SQL.

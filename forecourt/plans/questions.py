@@ -330,8 +330,6 @@ counts AS (
          count(*) FILTER (WHERE brand = (SELECT brand FROM brands WHERE n = 2)) AS brand_b
   FROM detail)
 SELECT f AS filter, CAST(n AS BIGINT) AS rows FROM counts,
-  LATERAL (VALUES ('neuf', neuf), ('VN', neuf), ('neufs', neuf),
-                  ('occasion', occasion), ('VO', occasion), ('occasions', occasion),
-                  ('electrique', electrique), ('EV', electrique), ('VE', electrique), ('électrique', electrique),
+  LATERAL (VALUES ('neuf', neuf), ('occasion', occasion), ('electrique', electrique),
                   ('brand_a', brand_a), ('brand_b', brand_b)) AS v(f, n)"""
 )

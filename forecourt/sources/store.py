@@ -54,16 +54,24 @@ def glob_matches(spark: SparkSession, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """All versions begun, oldest first."""
+    return sorted(int(m.group(1)) for d in list_dirs(spark, table_dir) if (m := _VERSION_DIR.match(d)))
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    versions = [int(m.group(1)) for d in list_dirs(spark, table_dir) if (m := _VERSION_DIR.match(d))]
-    return max(versions) if versions else None
+    """The newest version whose write ended; one that broke off is passed over."""
+    for version in reversed(_versions(spark, table_dir)):
+        if path_exists(spark, f"{table_dir.rstrip('/')}/version={version}/_SUCCESS"):
+            return version
+    return None
 
 
 def write_version(df: DataFrame, table_dir: str) -> str:
     """Write ``df`` as the next version of the table in ``table_dir``; return its folder."""
     spark = df.sparkSession
-    current = latest_version(spark, table_dir)
-    path = f"{table_dir.rstrip('/')}/version={0 if current is None else current + 1}"
+    begun = _versions(spark, table_dir)
+    path = f"{table_dir.rstrip('/')}/version={begun[-1] + 1 if begun else 0}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -94,10 +102,10 @@ def materialize(
     present in ``df`` are replaced (dynamic overwrite); otherwise the whole
     table is.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*partition_by, *cluster_by]
-    spread = df.repartitionByRange(n, *keys) if ranged else df.repartition(n, *keys)
+    # Without a number given, adaptive execution fits the partitions to the data.
+    number = [num_partitions] if num_partitions else []
+    spread = df.repartitionByRange(*number, *keys) if ranged else df.repartition(*number, *keys)
     writer = spread.sortWithinPartitions(*keys).write.mode("overwrite")
     if replace_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
