@@ -36,7 +36,8 @@ LETTERS = W.alphabet(W.PUNCTUATION, lower=True)
 # Labelled documents that the model is fitted on, at most about so many.
 TRAINING_DOCS = 30_000
 # Cues kept, the most telling first, and the least deviation from chance that makes a word one.
-MOST_CUES = 20_000
+# Few are enough, and words that only repeat with copies of a toxic text rank behind real ones.
+MOST_CUES = 500
 LEAST_DEVIATION = 4.0
 # Least log odds of each strength, relative to the share of toxic documents.
 STRENGTHS = (0.5, 1.5, 2.5, 3.5, 4.5)
