@@ -99,3 +99,8 @@ def keyed_unit_hash(*parts: str | Column, salt: str) -> Column:
 def iso_weekday(d: str | Column) -> Column:
     """ISO day of week, Monday 1 to Sunday 7."""
     return F.weekday(_col(d)) + 1
+
+
+def utc_date(instant: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(instant)) / 86400).cast("int"))

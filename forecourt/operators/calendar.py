@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from forecourt.functions import labels
 from forecourt.functions.columns import iso_weekday, keyed_unit_hash
-from forecourt.operators.joins import bounded_broadcast
 
 _FACTOR = "decimal(6,3)"
 
@@ -216,7 +215,7 @@ def hash_assign(df: DataFrame, key: str, members: DataFrame, member_key: str, sa
     count = members.agg(F.count(F.lit(1))).scalar()
     slot = F.pmod(keyed_unit_hash(key, salt=salt), count)
     assigned = df.withColumn("_member_no", slot)
-    return assigned.join(bounded_broadcast(numbered), "_member_no").drop("_member_no")
+    return assigned.join(numbered, "_member_no").drop("_member_no")
 
 
 def assign_by_coverage(entities: DataFrame, owners: DataFrame, region_col: str = "region", salt: str = "") -> DataFrame:

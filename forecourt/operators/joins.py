@@ -1,10 +1,8 @@
 """Joins between growing facts and small, fixed-size tables.
 
-Dimensions, grants and price lists do not grow with the fact tables.  They
-are broadcast only after their row count has been checked against a stated
-bound; past the bound the join is left to Spark's planner (sort-merge or
-shuffled hash join, with adaptive execution), so a dimension that outgrows
-its expectations slows down instead of failing executors.
+Nothing here forces a broadcast: Spark sends the smaller side to every task
+while its files are below ``spark.sql.autoBroadcastJoinThreshold``, and
+shuffles both sides once it has grown beyond that.
 """
 
 from __future__ import annotations
@@ -12,30 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.sources.tables import DIMENSION_ROW_LIMIT
 
-
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else return it unchanged.
-
-    The check counts at most ``max_rows + 1`` rows of the side to be
-    broadcast, once per distinct plan in a session; call it only on tables
-    whose size does not grow with the facts.
-    """
-    key = (df.semanticHash(), max_rows)
-    fits = _SIZE_CHECKS.get(key)
-    if fits is None:
-        fits = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = fits
-    return F.broadcast(df) if fits else df
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, key: str, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Inner equi join to a dimension; facts whose key is unknown or NULL drop out."""
-    return fact.join(bounded_broadcast(dim, max_rows), key, "inner")
+    return fact.join(dim, key, "inner")
 
 
 def calendar_attributes(calendar: DataFrame) -> DataFrame:
@@ -58,7 +36,7 @@ def join_calendar(fact: DataFrame, calendar: DataFrame, date_col: str = "sale_da
     The key is converted on the small calendar side, so the fact column is
     compared as it is.
     """
-    cal = bounded_broadcast(calendar_attributes(calendar))
+    cal = calendar_attributes(calendar)
     joined = fact.join(cal, fact[date_col] == cal["_calendar_date"], "left")
     return joined.drop("_calendar_date")
 
@@ -70,7 +48,6 @@ def join_valid_at(
     ts: str,
     start: str,
     end: str,
-    max_rows: int = DIMENSION_ROW_LIMIT,
 ) -> DataFrame:
     """Inner interval join: same key, ``ts >= start`` and (``ts < end`` or no end).
 
@@ -78,7 +55,7 @@ def join_valid_at(
     condition; versions per key are few.  Overlapping versions each match, and
     a fact with no valid version drops out.
     """
-    v = bounded_broadcast(versions, max_rows).withColumnRenamed(key, "_version_key")
+    v = versions.withColumnRenamed(key, "_version_key")
     cond = (
         (fact[key] == v["_version_key"])
         & (fact[ts] >= v[start])

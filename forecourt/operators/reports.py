@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import labels
-from forecourt.functions.columns import directory_date, iso_weekday
+from forecourt.functions.columns import directory_date, iso_weekday, utc_date
 from forecourt.operators.calendar import date_range
-from forecourt.operators.joins import bounded_broadcast, join_dimension
+from forecourt.operators.joins import join_dimension
 from forecourt.sources.tables import LISTING_TEXT_COLUMNS
 
 # A listing id: dealer part, an 8-digit yyyyMMdd date and a sequence of 4 or more digits,
@@ -27,7 +27,7 @@ def late_arrival_report(landed: DataFrame, late_after_days: int = 1) -> DataFram
     rows = landed.select(
         "concession_id",
         sale.alias("_sale"),
-        F.datediff(F.to_date("landed_at"), sale).alias("_late_days"),
+        F.datediff(utc_date("landed_at"), sale).alias("_late_days"),
     )
     return (
         rows.groupBy("concession_id", F.year("_sale").alias("year"), F.month("_sale").alias("month"))
@@ -71,7 +71,7 @@ def orphan_listing_report(silver: DataFrame, dealers: DataFrame) -> DataFrame:
         F.min("sale_date").alias("first_sale"),
         F.max("sale_date").alias("last_sale"),
     )
-    known = bounded_broadcast(dealers.select("concession_id"))
+    known = dealers.select("concession_id")
     return per_dealer.join(known, "concession_id", "left_anti")
 
 

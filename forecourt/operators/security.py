@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import bounded_broadcast
 
 SECURED_MARTS = ("listings_detail", "concession_daily_kpis", "group_scorecard")
 UNFILTERED_MARTS = ("model_performance",)
@@ -69,9 +68,7 @@ def tenant_view(df: DataFrame, role_grants: DataFrame, sp_role: str) -> DataFram
 
     No admin bypass and no group membership; a NULL ``group_id`` never matches.
     """
-    groups = bounded_broadcast(
-        role_grants.filter(F.col("sp_role") == F.lit(sp_role)).select("group_id").distinct()
-    )
+    groups = role_grants.filter(F.col("sp_role") == F.lit(sp_role)).select("group_id").distinct()
     return df.join(groups, "group_id", "left_semi")
 
 
@@ -128,7 +125,7 @@ def membership_closure(
     pairs are finite; ``max_depth`` optionally stops it earlier.
     """
     edges = memberships.select("principal", "member_of").distinct()
-    step = bounded_broadcast(edges.withColumnRenamed("principal", "_via").withColumnRenamed("member_of", "_next"))
+    step = edges.withColumnRenamed("principal", "_via").withColumnRenamed("member_of", "_next")
     reached = edges.withColumn("depth", F.lit(1))
     frontier = reached
     depth = 1

@@ -1,7 +1,8 @@
-"""The listing pipeline as batch jobs: bronze, silver, quality counts, the four marts.
+"""The listing pipeline of a table folder: bronze, silver, quality counts, the four marts.
 
-These jobs recompute from every landed row.  The streaming jobs in
-``forecourt.streaming`` apply the same operators file by file.
+The streams of ``forecourt.streaming.refresh`` load the landed rows into a
+store in the cluster's shared folder.  Jobs read bronze, silver and the marts
+from that store, so landed rows are parsed once and not for every question.
 """
 
 from __future__ import annotations
@@ -9,9 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators import marts as mart_ops
 from forecourt.operators import quality
-from forecourt.sources.tables import Tables
+from forecourt.operators.marts import MART_KEYS, build_marts
+from forecourt.session import scratch_path
+from forecourt.sources import store
+from forecourt.sources.tables import Tables, stream_table, table_path
+from forecourt.streaming import refresh
+
+STORE_SOURCES = ("landed_listings", "dealers", "calendar_days")
+_STORES: dict[tuple, refresh.Store] = {}
+
+
+def current_store(spark: SparkSession, root: str) -> refresh.Store:
+    """The store of a table folder, loaded on first use and again whenever a source table has changed."""
+    stamps = tuple(store.stamp(spark, table_path(root, name)) for name in STORE_SOURCES)
+    key = (spark.sparkContext.applicationId, root, stamps)
+    if key not in _STORES:
+        t = Tables(spark, root)
+        target = scratch_path(spark, "store")
+        landed_rows = stream_table(spark, root, "landed_listings")
+        refresh.incremental_refresh(spark, landed_rows, target, t.dealers, t.calendar_days, full=True)
+        _STORES[key] = refresh.Store(target)
+    return _STORES[key]
 
 
 def landed(spark: SparkSession, root: str) -> DataFrame:
@@ -19,25 +39,24 @@ def landed(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).landed_listings
 
 
-def bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze rows of a table folder."""
-    return quality.bronze_listings(landed(spark, root))
-
-
 def silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows of a table folder."""
-    return quality.silver_listings(bronze(spark, root))
+    return refresh.read_batches(spark, current_store(spark, root).table("silver"), refresh.SILVER_SCHEMA)
 
 
 def marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four marts of a table folder, computed from its landed rows."""
-    t = Tables(spark, root)
-    return mart_ops.build_marts(silver(spark, root), t.dealers, t.calendar_days)
+    """The four marts of a table folder."""
+    current = current_store(spark, root)
+    if not refresh.touched_months(spark, current.table("silver")):
+        # Nothing has been sold, so no mart has files yet.
+        t = Tables(spark, root)
+        return build_marts(silver(spark, root), t.dealers, t.calendar_days)
+    return {mart: refresh.read_mart(spark, current, mart) for mart in MART_KEYS}
 
 
 def bronze_listings(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows: every landed row with a positive integer price, typed."""
-    return bronze(spark, root)
+    return refresh.read_batches(spark, current_store(spark, root).table("bronze"), refresh.BRONZE_SCHEMA)
 
 
 def silver_listings(spark: SparkSession, root: str) -> DataFrame:
@@ -52,25 +71,22 @@ def quality_rule_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def concession_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Dealer-day KPI mart."""
-    t = Tables(spark, root)
-    return mart_ops.concession_daily_kpis(silver(spark, root), t.dealers, t.calendar_days)
+    return marts(spark, root)["concession_daily_kpis"]
 
 
 def model_performance(spark: SparkSession, root: str) -> DataFrame:
     """Model-version monthly performance mart."""
-    return mart_ops.model_performance(silver(spark, root))
+    return marts(spark, root)["model_performance"]
 
 
 def group_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Dealer-group monthly scorecard mart."""
-    t = Tables(spark, root)
-    return mart_ops.group_scorecard(silver(spark, root), t.dealers)
+    return marts(spark, root)["group_scorecard"]
 
 
 def listings_detail(spark: SparkSession, root: str) -> DataFrame:
     """Listing detail mart."""
-    t = Tables(spark, root)
-    return mart_ops.listings_detail(silver(spark, root), t.dealers, t.calendar_days)
+    return marts(spark, root)["listings_detail"]
 
 
 def latest_per_listing(silver_rows: DataFrame) -> DataFrame:

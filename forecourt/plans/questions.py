@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import questions as q
-from forecourt.operators.joins import bounded_broadcast
 from forecourt.operators.marts import MART_KEYS
 from forecourt.operators.security import rls_filter
 from forecourt.plans import pipeline
@@ -52,7 +51,7 @@ def secured_marts(
 
 def _catalogue_value(spark: SparkSession, root: str, column: str, model_id: str) -> DataFrame:
     models = Tables(spark, root).vehicle_models
-    return bounded_broadcast(models.filter(F.col("model_id") == F.lit(model_id)).select(column).distinct())
+    return models.filter(F.col("model_id") == F.lit(model_id)).select(column).distinct()
 
 
 def top_dealers_by_revenue(

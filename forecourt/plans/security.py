@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import mutation
 from forecourt.operators.questions import page_with_total
-from forecourt.operators.joins import bounded_broadcast
 from forecourt.operators.security import (
     SECURED_MARTS,
     create_secured_views,
@@ -82,7 +81,7 @@ def tenant_views(spark: SparkSession, root: str) -> DataFrame:
     """Rows each service role sees in each tenant view (0 when none)."""
     t = Tables(spark, root)
     marts = pipeline.marts(spark, root)
-    roles = bounded_broadcast(t.role_grants.select("sp_role", "group_id"))
+    roles = t.role_grants.select("sp_role", "group_id")
     parts = []
     for mart in SECURED_MARTS:
         counts = _group_counts(marts[mart]).filter(F.col("group_id").isNotNull())
@@ -109,9 +108,7 @@ def paged_detail_read(
     t = Tables(spark, root)
     detail = pipeline.listings_detail(spark, root)
     if sp_role is None:
-        groups = bounded_broadcast(
-            t.role_grants.filter(F.col("group_id") == F.lit(default_group)).select("group_id").distinct()
-        )
+        groups = t.role_grants.filter(F.col("group_id") == F.lit(default_group)).select("group_id").distinct()
         visible = detail.join(groups, "group_id", "left_semi")
     else:
         visible = tenant_view(detail, t.role_grants, sp_role)
@@ -153,8 +150,8 @@ def tenant_partition_check(spark: SparkSession, root: str) -> DataFrame:
         .select(F.col("user_or_group").alias("principal"))
         .distinct()
     )
-    principal_grants = bounded_broadcast(grants.join(group_principals, "principal", "left_semi"))
-    admin_principals = bounded_broadcast(group_principals.join(admins, "principal", "left_semi"))
+    principal_grants = grants.join(group_principals, "principal", "left_semi")
+    admin_principals = group_principals.join(admins, "principal", "left_semi")
     parts = []
     for mart in SECURED_MARTS:
         counts = _group_counts(marts[mart]).persist()
@@ -207,7 +204,7 @@ def entitlement_reassign(
     remaining = mutation.delete_where(ent, F.col("user_or_group") == F.lit(principal))
     new_row = (
         spark.createDataFrame([(principal, group_id, False)], "user_or_group string, group_id string, is_admin boolean")
-        .join(bounded_broadcast(t.dealer_groups.select("group_id", "group_name")), "group_id", "left")
+        .join(t.dealer_groups.select("group_id", "group_name"), "group_id", "left")
     )
     updated = mutation.insert_rows(remaining, new_row)
     target = store_dir or scratch_path(spark, "entitlements")
@@ -248,14 +245,14 @@ def entitlement_audit(spark: SparkSession, root: str) -> DataFrame:
     """Entitlement rows that can never show data or look suspicious, one row per issue."""
     t = Tables(spark, root)
     ent = t.entitlements
-    groups = bounded_broadcast(t.dealer_groups.select("group_id", F.col("group_name").alias("_known_name")))
+    groups = t.dealer_groups.select("group_id", F.col("group_name").alias("_known_name"))
     folded = (
         ent.groupBy(F.lower("user_or_group").alias("_folded"))
         .agg(F.count_distinct("user_or_group").alias("_spellings"))
         .filter(F.col("_spellings") > 1)
     )
     rows = ent.join(groups, "group_id", "left").join(
-        bounded_broadcast(folded), F.lower(ent["user_or_group"]) == F.col("_folded"), "left"
+        folded, F.lower(ent["user_or_group"]) == F.col("_folded"), "left"
     )
     checks = {
         "unknown_group": F.col("group_id").isNotNull() & F.col("_known_name").isNull(),

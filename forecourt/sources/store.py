@@ -47,6 +47,27 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Size, number of files and modification time of a file or folder: they tell when it was rewritten."""
+    fs, p = _fs(spark, path)
+    summary = fs.getContentSummary(p)
+    return summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder within one file system; its data stay where they are."""
+    fs, p = _fs(spark, source)
+    if not fs.rename(p, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def set_modified(spark: SparkSession, folder: str, seconds: float) -> None:
+    """Set the modification time of the files in a folder."""
+    fs, p = _fs(spark, folder)
+    for status in fs.listStatus(p):
+        fs.setTimes(status.getPath(), int(seconds * 1000), -1)
+
+
 def glob_matches(spark: SparkSession, pattern: str) -> bool:
     """True when a path pattern (with ``*``) matches at least one path."""
     fs, p = _fs(spark, pattern)

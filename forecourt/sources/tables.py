@@ -178,24 +178,35 @@ SCHEMAS: dict[str, T.StructType] = {
     "resource_registry": RESOURCE_REGISTRY,
 }
 
-# Tables of fixed size (dimensions, grants, price lists): safe to broadcast
-# once their row count has been checked against this bound.
-DIMENSION_ROW_LIMIT = 1_000_000
+
+# A file counts however old its modification time is.
+ANY_AGE = "1000000d"
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a table folder with its declared column list."""
-    df = spark.read.parquet(table_path(root, name))
+def _declared(df: DataFrame, name: str) -> DataFrame:
     schema = SCHEMAS.get(name)
     if schema is None:
         return df
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one table of a table folder with its declared column list."""
+    return _declared(spark.read.parquet(table_path(root, name)), name)
+
+
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows of one table of a table folder as a stream, whatever the age of its files."""
+    stored = spark.read.parquet(table_path(root, name)).schema
+    # Only as a pattern may the path name a single file.
+    pattern = table_path(root, f"{{{name}}}")
+    return _declared(spark.readStream.schema(stored).option("maxFileAge", ANY_AGE).parquet(pattern), name)
+
+
 class Tables:
     """Lazy accessors for every table of one table folder."""
 

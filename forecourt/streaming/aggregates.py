@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from forecourt.functions.columns import violation
+from forecourt.functions.columns import utc_date, violation
 from forecourt.operators import cost as cost_ops
 from forecourt.operators import mutation, quality
 from forecourt.sources import store
@@ -120,7 +120,7 @@ def quality_by_landing_day(landed: DataFrame) -> DataFrame:
         F.count_if(bronze_keep & violation(r.predicate())).alias(f"silver|{r.name}|{r.action}")
         for r in quality.SILVER_RULES
     ]
-    return typed.groupBy(F.to_date("landed_at").alias("landed_date")).agg(*counts)
+    return typed.groupBy(utc_date("landed_at").alias("landed_date")).agg(*counts)
 
 
 def project_usage_cost(usage: DataFrame, prices: DataFrame, resources: DataFrame, tag: str) -> DataFrame:
