@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from forecourt.functions.columns import directory_date
 from forecourt.operators import calendar as cal
 from forecourt.plans import pipeline
 from forecourt.plans.pipeline import SILVER_CTE
-from forecourt.plans.span import calendar_start, sales_span
+from forecourt.plans.span import END, START
 from forecourt.sources.tables import Tables
 
 BUCKETS = 8
@@ -17,47 +19,37 @@ BUCKET_SALT = "42"
 CATEGORY_SALT = "42"
 
 
-def build_calendar(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    """Calendar dimension for a date range; by default the whole sales span."""
-    if start is None or end is None:
-        span_start, span_end = sales_span(spark, root)
-        start = span_start if start is None else start
-        end = span_end if end is None else end
-    return cal.calendar_dimension(spark.range(1), start, end)
-
+def build_calendar(spark: SparkSession, root: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
+    """Calendar dimension from ``start`` to ``end``: the stored rows, and new ones for dates that have none."""
+    dates = cal.calendar_dimension(spark.range(1), start, end)
+    stored = Tables(spark, root).calendar_days.select(*dates.columns).join(dates.select("date_key"), "date_key", "left_semi")
+    return stored.unionByName(dates.join(stored.select("date_key"), "date_key", "left_anti"))
 
-def seasonal_expectation(spark: SparkSession, root: str) -> DataFrame:
-    """Expected volume of every dealer on every day of the sales span."""
-    start, end = sales_span(spark, root)
-    return cal.seasonal_expectation(Tables(spark, root).dealers, start, end)
 
-
-def seasonal_baseline(spark: SparkSession, root: str) -> DataFrame:
-    """Expected daily volume per dealer and date of the span, against the actual silver volume."""
-    expected = seasonal_expectation(spark, root)
+def seasonal_baseline(spark: SparkSession, root: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
+    """Expected daily volume per dealer and date, against the actual silver volume."""
+    expected = cal.seasonal_expectation(Tables(spark, root).dealers, start, end)
     actual = pipeline.silver(spark, root).groupBy("concession_id", "sale_date").agg(F.count(F.lit(1)).alias("actual"))
     return expected.join(actual, ["concession_id", "sale_date"], "left").select(
         "concession_id", "sale_date", "expected", F.coalesce("actual", F.lit(0)).cast("long").alias("actual")
     )
 
 
-def expand_expected_slots(spark: SparkSession, root: str) -> DataFrame:
+def expand_expected_slots(spark: SparkSession, root: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
     """One numbered slot row per expected listing of each dealer and day."""
-    return cal.expand_by_count(seasonal_expectation(spark, root), "expected", "slot").select(
-        "concession_id", "sale_date", "slot"
-    )
+    expected = cal.seasonal_expectation(Tables(spark, root).dealers, start, end)
+    return cal.expand_by_count(expected, "expected", "slot").select("concession_id", "sale_date", "slot")
 
 
-def fit_seasonal_factors(spark: SparkSession, root: str) -> DataFrame:
-    """Month and weekday volume factors estimated from silver listings over the sales span."""
-    start, end = sales_span(spark, root)
+def fit_seasonal_factors(spark: SparkSession, root: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
+    """Month and weekday volume factors estimated from silver listings."""
     return cal.fit_seasonal_factors(pipeline.silver(spark, root), spark.range(1), start, end)
 
 
-def next_open_landing_date(spark: SparkSession, root: str) -> DataFrame:
-    """The latest landed sale date and the next open day to land."""
+def next_open_landing_date(spark: SparkSession, root: str, start: dt.date = START) -> DataFrame:
+    """The latest landed sale date and the next open day to land; ``start`` when nothing has landed."""
     dates = Tables(spark, root).landed_listings.select(directory_date("source_file").alias("sale_date"))
-    return cal.next_open_date(dates, "sale_date", calendar_start(spark, root))
+    return cal.next_open_date(dates, "sale_date", start)
 
 
 def dealer_region_coverage(spark: SparkSession, root: str) -> DataFrame:

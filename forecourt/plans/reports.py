@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import reports as r
 from forecourt.plans import pipeline
 from forecourt.plans.pipeline import KPIS_CTE, MARTS_CTE, SCORECARD_CTE, SILVER_CTE
-from forecourt.plans.span import sales_span
+from forecourt.plans.span import END, START
 from forecourt.sources.tables import Tables
 
 
@@ -41,9 +43,8 @@ def closed_day_listings(spark: SparkSession, root: str) -> DataFrame:
     return r.closed_day_listings(pipeline.silver(spark, root))
 
 
-def dealer_day_grid(spark: SparkSession, root: str) -> DataFrame:
-    """Every dealer on every open day of the sales span, zero-sale days included."""
-    start, end = sales_span(spark, root)
+def dealer_day_grid(spark: SparkSession, root: str, start: dt.date = START, end: dt.date = END) -> DataFrame:
+    """Every dealer on every open day from ``start`` to ``end``, zero-sale days included."""
     return r.dealer_day_grid(pipeline.silver(spark, root), Tables(spark, root).dealers, start, end)
 
 

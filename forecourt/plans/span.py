@@ -1,30 +1,8 @@
-"""The date span of the sales data, derived from the tables themselves.
-
-The span runs from the earliest to the latest date found in either the
-landing directories or the calendar dimension.  It is returned as scalar
-subquery columns, so jobs use it without bringing anything to the driver.
-"""
+"""The dates that calendar and planning jobs cover unless told otherwise."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
-
-from forecourt.functions.columns import directory_date
-from forecourt.sources.tables import Tables
-
-
-def sales_span(spark: SparkSession, root: str) -> tuple[Column, Column]:
-    """``(start, end)`` of the sales span as scalar DATE columns."""
-    t = Tables(spark, root)
-    sale_dates = t.landed_listings.select(directory_date("source_file").alias("d"))
-    calendar = t.calendar_days.select(F.try_to_date("date_key", "yyyy-MM-dd").alias("d"))
-    span = sale_dates.unionByName(calendar).agg(F.struct(F.min("d").alias("start"), F.max("d").alias("end")).alias("s"))
-    bounds = span.select("s").scalar()
-    return bounds.getField("start"), bounds.getField("end")
-
+import datetime as dt
 
-def calendar_start(spark: SparkSession, root: str) -> Column:
-    """The first date of the calendar dimension, as a scalar DATE column."""
-    calendar = Tables(spark, root).calendar_days
-    return calendar.agg(F.min(F.try_to_date("date_key", "yyyy-MM-dd"))).scalar()
+START = dt.date(2025, 10, 1)
+END = dt.date(2026, 1, 31)

@@ -14,9 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from forecourt.functions.columns import utc_date, violation
 from forecourt.operators import cost as cost_ops
@@ -74,41 +73,31 @@ def dealer_day_counts(silver: DataFrame) -> DataFrame:
     )
 
 
-def _first_copy_function(columns: list[str], order: list[str]):
-    def first_copy(key, batches, state):
-        import pandas as pd
+def first_copy_writer(target: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function adding the first copy of each new listing id to a table.
 
-        frames = list(batches)
-        if state.exists:
-            return
-        state.update((True,))
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(rows) == 1:
-            yield rows[columns]
-            return
-        best = rows.sort_values(by=order, ascending=True, na_position="first", kind="mergesort").head(1)
-        yield best[columns]
+    Among copies arriving together, the earliest ``landed_at`` wins, then the
+    smallest ``source_file``, then the smallest listing values, NULLs first.
+    Ids written by earlier batches are known from the table itself, so a
+    restart emits none twice, and a replayed batch replaces its own folder.
+    """
 
-    return first_copy
+    def write(batch: DataFrame, batch_id: int) -> None:
+        order = ["landed_at", "source_file", *(c for c in quality.LISTING_COLUMNS if c != "listing_id")]
+        copy = F.row_number().over(Window.partitionBy("listing_id").orderBy(*[F.col(c).asc_nulls_first() for c in order]))
+        first = batch.select(*FIRST_COPY_COLUMNS, copy.alias("_copy")).filter("_copy = 1").drop("_copy")
+        earlier = [d for d in store.list_dirs(batch.sparkSession, target) if int(d.removeprefix("batch_")) < batch_id]
+        if earlier:
+            emitted = batch.sparkSession.read.schema("listing_id string").parquet(*[f"{target}/{d}" for d in earlier])
+            first = first.join(emitted, "listing_id", "left_anti")
+        first.write.mode("overwrite").parquet(f"{target}/batch_{batch_id}")
 
+    return write
 
-def first_copies(silver: DataFrame) -> DataFrame:
-    """Each listing id once: the first copy to land, later copies suppressed.
 
-    Among copies arriving together, the earliest ``landed_at`` wins, then the
-    smallest ``source_file``, then the smallest listing values, NULLs first.
-    The state per listing id is one flag in the state store.
-    """
-    columns = list(FIRST_COPY_COLUMNS)
-    order = ["landed_at", "source_file"] + [c for c in quality.LISTING_COLUMNS if c != "listing_id"]
-    schema = silver.select(*columns).schema
-    return silver.select(*columns).groupBy("listing_id").applyInPandasWithState(
-        _first_copy_function(columns, order),
-        outputStructType=schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def read_first_copies(spark: SparkSession, target: str) -> DataFrame:
+    """All first copies written so far."""
+    return spark.read.parquet(f"{target}/batch_*")
 
 
 def quality_by_landing_day(landed: DataFrame) -> DataFrame:
@@ -129,12 +118,5 @@ def project_usage_cost(usage: DataFrame, prices: DataFrame, resources: DataFrame
     return cost_ops.cost_by(rows, prices, ["usage_date", "billing_origin_product"])
 
 
-def first_copy_schema() -> str:
-    """Schema of :func:`first_copies` output: the listing columns, source file and landing time."""
-    from forecourt.streaming.refresh import BRONZE_SCHEMA
-
-    return BRONZE_SCHEMA
-
-
 def latest_version(spark: SparkSession, target: str) -> DataFrame:
     return store.read_latest(spark, target)
