@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import utc_date
 from forecourt.operators.joins import join_dimension
-from forecourt.plans import pipeline, planning, questions
+from forecourt.plans import listings, pipeline, planning, questions
 
 
 def test_calendar_keeps_stored_rows_and_adds_missing_dates(spark, small_root):
@@ -67,3 +67,12 @@ def test_a_dimension_that_outgrows_the_threshold_is_no_longer_broadcast(spark, t
         assert "BroadcastHashJoin" not in plan()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rejected_and_accepted_rows_are_all_landed_rows(spark, odd_root):
+    rejected = listings.rejected_listings(spark, odd_root)
+    landed = pipeline.landed(spark, odd_root)
+    assert rejected.count() + pipeline.silver(spark, odd_root).count() == landed.count()
+    assert rejected.filter("recovered AND listing_id IS NULL").isEmpty()
+    assert not rejected.filter("array_contains(reasons, 'valid_price') AND price IS NULL").isEmpty()
+    assert rejected.filter("price IS NULL AND NOT array_contains(reasons, 'valid_price')").isEmpty()
