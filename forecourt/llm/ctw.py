@@ -7,11 +7,14 @@ own, and weighs it against its longer contexts by how well each would have
 coded the training text.  The mix over all depths gives the probability of the
 text, and so its code length.
 
-Contexts keep the low five bits of each byte, which tell letters apart.  All
-training text is counted and all contexts take part in the weights, but only
-the ``CONTEXTS`` most frequent get a row in the table that tasks receive, so
-its size is fixed however large the corpus.  Any other context predicts like
-its longest part that has a row.
+Contexts keep the low five bits of each byte, which tell letters apart.  The
+tree is built in branches: all contexts that end in the same two bytes, at most
+``32 ** 3`` of full length, are weighed in one task.  Only a summary of each of
+the at most 1024 branches meets on the driver, which weighs the top of the tree.
+
+Every context of the training text keeps its own predictions.  Those of the
+most frequent, at most ``CONTEXTS`` and so of fixed size, are sent to all tasks.
+All others stay in a table, and the bytes that follow them are joined to it.
 
 The word score adds, over the words and one end of text, the smoothed log
 frequency of each among the training words.  Frequent words, of which there can
@@ -37,7 +40,9 @@ from forecourt.llm import words as W
 from forecourt.llm.scratch import saved
 
 DEPTH = 5
-# Contexts with a row of their own in the table that tasks receive.
+# Contexts of full length in one branch of the tree.
+BRANCH = 32 ** (DEPTH - 2)
+# Contexts whose predictions every task receives; the others are joined.
 CONTEXTS = 200_000
 FREQUENT = 50_000
 LETTERS = W.alphabet(W.SPACE, lower=True)
@@ -45,25 +50,38 @@ _END = -(1 << 63)  # the key of the end of a text
 
 
 class Model(NamedTuple):
-    """``logs[row, column]`` holds log10 probabilities of each context and byte.
+    """``logs[row, column]`` holds log10 probabilities of each byte after each frequent context.
 
-    A context finds its row by all its bytes in ``last``, or else, at -1 there,
-    by all but the oldest in ``index``.
+    A context finds its row by all its bytes in ``last``, or else by all but the
+    oldest in ``index``.  There, -n stands for a context of n bytes whose
+    predictions must be joined.  The bits of ``trained`` tell which contexts of
+    full length occur in the training text.
     """
 
     index: np.ndarray
+    trained: np.ndarray
     slot: np.ndarray  # of each context without its oldest byte, the place in ``last``
     last: np.ndarray
     column: np.ndarray
     logs: np.ndarray
 
 
+class Level(NamedTuple):
+    """Contexts of one length: how often each occurs, and for each decision an estimate and its weight."""
+
+    known: np.ndarray
+    visits: np.ndarray
+    seen: np.ndarray
+    estimate: np.ndarray
+    share: np.ndarray
+
+
 def _log_gamma(n: np.ndarray, offset: float) -> np.ndarray:
     """Log of gamma(n + offset) by Stirling's series, shifted to arguments above 4."""
     x = n + offset
     shift = np.log(x * (x + 1) * (x + 2) * (x + 3))
     x += 4
-    return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - shift
+    return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + (1 - (1 / 30 - 1 / (105 * x * x)) / (x * x)) / (12 * x) - shift
 
 
 def evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -96,125 +114,193 @@ class _Alphabet:
         return np.column_stack([seen, np.log10(rest)]).astype(np.float32)
 
 
-def weigh(context: np.ndarray, byte: np.ndarray, count: np.ndarray, depth: int = DEPTH, most: int = CONTEXTS) -> Model:
-    """Build the model from sorted counts of (context, next byte); a context's latest byte is its highest digit.
+def climb(
+    known: np.ndarray, visits: np.ndarray, below: np.ndarray | None, levels: int, letters: _Alphabet
+) -> tuple[list[Level], np.ndarray, np.ndarray, np.ndarray]:
+    """Weigh contexts against their longer ones, from the given sorted contexts up by ``levels`` lengths.
 
-    Weights come from all contexts.  The ``most`` frequent of them, and ties,
-    get rows of their own; the others predict like their longest part that has one.
+    ``visits`` counts the bytes that follow each context and ``below`` is the log
+    probability of its longer contexts, if it has any.  Returns the levels, the
+    shortest first, and the three arguments for the length above them.
     """
-    used = np.unique(byte)
-    column = np.full(256, len(used))
-    column[used] = np.arange(len(used))
-    letters = _Alphabet(used)
-
-    def level(part: slice, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The contexts of one length, with evidence, estimate and number of visits of each decision."""
-        known, place = np.unique(context[part] >> (5 * (depth - length)), return_inverse=True)
-        size = len(known) * len(used)
-        table = np.bincount(place * len(used) + column[byte[part]], count[part], size).reshape(len(known), len(used))
-        own, estimate, seen = np.empty((3, len(known), letters.size), np.float32)
+    found = []
+    for _ in range(levels):
+        own, estimate = np.empty((2, len(known), letters.size))
+        seen = np.empty(own.shape, bool)
         for low in range(0, len(known), 4096):
             rows = slice(low, low + 4096)
-            zeros, ones = table[rows] @ letters.to_zeros, table[rows] @ letters.to_ones
-            own[rows], estimate[rows], seen[rows] = evidence(zeros, ones), (ones + 0.5) / (zeros + ones + 1), zeros + ones
-        return known, own, estimate, seen
-
-    def branch(part: slice) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-        """Log weighted probability of all contexts in ``part``, and what predictions need of the frequent ones."""
-        levels: list[tuple[np.ndarray, ...]] = []
-        for length in range(depth, 0, -1):
-            known, own, estimate, seen = level(part, length)
-            keep = seen[:, letters.path[0, 0]] >= least
-            if levels:
-                below = np.zeros_like(own)
-                np.add.at(below, np.searchsorted(known, longer >> 5), log)
-                log = np.logaddexp(own, below)
-                share = np.exp(own[keep] - log[keep])
-                log -= math.log(2)
-            else:
-                log, share = own, np.ones_like(own[keep])
-            longer = known
-            levels.append((known[keep], seen[keep] > 0, estimate[keep], share))
-        return log.sum(0, np.float64), levels[::-1]
-
-    # Contexts that share the latest byte's class are a branch; one at a time bounds memory.
-    edges = np.searchsorted(context >> (5 * (depth - 1)), np.arange(33))
-    branches = [slice(a, b) for a, b in zip(edges[:-1], edges[1:]) if a < b]
-    sizes = [np.zeros(0)]
-    for length in range(1, depth + 1):
-        start = np.flatnonzero(np.diff(context >> (5 * (depth - length)), prepend=-1))
-        sizes.append(np.add.reduceat(count, start) if len(start) else count)
-    sizes = np.sort(np.concatenate(sizes))
-    least = sizes[-most] if len(sizes) > most else 0
-    logs = np.empty((1 + int((sizes >= least).sum()), len(used) + 1), np.float32)
-
-    _, own, root, _ = level(slice(0, len(context)), 0) if len(context) else (0, 0, np.full((1, letters.size), 0.5), 0)
-    logs[0] = letters.logs(root.astype(np.float64))
-    share = np.exp(own - np.logaddexp(own, sum(branch(part)[0] for part in branches)))
-    total = 1
-    found: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(depth)]
-    for part in branches:
-        parent, mixed, left, best = np.zeros(1, np.int64), share * root, 1 - share, root
-        for length, (known, seen, estimate, own) in enumerate(branch(part)[1]):
-            up = np.searchsorted(parent, known >> 5) if length else np.zeros(len(known), np.int64)
-            # Where a context has no evidence, the shorter one decides.
-            best = np.where(seen, mixed[up] + left[up] * estimate, best[up])
-            rows = np.arange(total, total + len(known))
-            for low in range(0, len(known), 4096):
-                logs[rows[low : low + 4096]] = letters.logs(best[low : low + 4096].astype(np.float64))
-            found[length].append((known, rows))
-            total += len(known)
-            mixed, left, parent = mixed[up] + left[up] * own * estimate, left[up] * (1 - own), known
-    index = np.zeros(1, np.int32)
-    for own_rows in found[:-1]:
-        index = np.repeat(index, 32)
-        for known, row in own_rows:
-            index[known] = row
-    known, row = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (list(zip(*found[-1])) or [(), ()]))
-    parents = np.unique(known >> 5)
-    slot = np.zeros(len(index), np.int32)
-    slot[parents] = np.arange(1, len(parents) + 1)
-    last = np.full((len(parents) + 1) * 32, -1, np.int32)
-    last[slot[known >> 5] * 32 + (known & 31)] = row
-    return Model(index, slot, last, column, logs)
+            zeros, ones = visits[rows] @ letters.to_zeros, visits[rows] @ letters.to_ones
+            own[rows], estimate[rows], seen[rows] = evidence(zeros, ones), (ones + 0.5) / (zeros + ones + 1), zeros + ones > 0
+        if below is None:
+            log, share = own, np.ones_like(own)
+        else:
+            log = np.logaddexp(own, below)
+            share = np.exp(own - log)
+            log -= math.log(2)
+        found.append(Level(known, visits.sum(1), seen, estimate, share))
+        first = np.flatnonzero(np.diff(known >> 5, prepend=-1))
+        known, visits, below = known[first] >> 5, np.add.reduceat(visits, first), np.add.reduceat(log, first)
+    return found[::-1], known, visits, below
+
+
+def descend(levels: list[Level], above: tuple[np.ndarray, ...]) -> tuple[list[np.ndarray], tuple[np.ndarray, ...]]:
+    """What each context predicts, given the mix of all shorter ones, and the state for the next level."""
+    found = []
+    parent, mixed, left, best = above
+    for known, _, seen, estimate, share in levels:
+        up = np.searchsorted(parent, known >> 5)
+        # Where a context has no evidence, the shorter one decides.
+        best = np.where(seen, mixed[up] + left[up] * estimate, best[up])
+        mixed, left = mixed[up] + left[up] * share * estimate, left[up] * (1 - share)
+        parent = known
+        found.append(best)
+    return found, (parent, mixed, left, best)
+
+
+def _branch(grams: pa.Table, column: np.ndarray, letters: _Alphabet) -> tuple[list[Level], np.ndarray, np.ndarray, np.ndarray]:
+    """Weigh the contexts of a branch that have at least two bytes."""
+    gram, n = (grams.column(c).to_numpy() for c in ("gram", "n"))
+    context, place = np.unique(gram >> 8, return_inverse=True)
+    width = len(letters.to_ones)
+    visits = np.bincount(place * width + column[gram & 255], n, len(context) * width).reshape(len(context), width)
+    return climb(context, visits, None, DEPTH - 1, letters)
 
 
-def code(texts: pa.Array, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def code(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Context and value of every byte of the texts and their ends, and where each text begins."""
     raw, at = W.text_bytes(texts)
     data = np.insert(LETTERS.fold[raw], at[1:], 0)
     first = at + np.arange(len(at))
     context = np.zeros(len(data), np.int32)
-    padded = np.concatenate([np.zeros(depth, np.uint8), data & 31])
-    for back in range(1, depth + 1):
-        context |= padded[depth - back : len(padded) - back].astype(np.int32) << (5 * (depth - back))
+    padded = np.concatenate([np.zeros(DEPTH, np.uint8), data & 31])
+    for back in range(1, DEPTH + 1):
+        context |= padded[DEPTH - back : len(padded) - back].astype(np.int32) << (5 * (DEPTH - back))
     # The end of the text before hides what lies beyond it.
-    for back in range(1, depth):
+    for back in range(DEPTH):
         place = first[1:-1] + back
         place = place[place < len(data)]
-        context[place] &= ~((1 << (5 * (depth - back))) - 1)
+        context[place] &= ~((1 << (5 * (DEPTH - back))) - 1)
     return context, data, first
 
 
-def fit(texts: DataFrame, depth: int = DEPTH) -> Model:
-    """Learn from every row of ``texts(text)``."""
+def count(texts: DataFrame) -> DataFrame:
+    """``(gram, n)``: how often each byte, the lowest eight bits, follows each context of full length."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, seen = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             for low, high in W.chunks(batch.column(0), 4 * W.CHUNK_BYTES):
-                context, data, _ = code(batch.column(0).slice(low, high - low), depth)
+                context, data, _ = code(batch.column(0).slice(low, high - low))
                 grams = np.sort(context.astype(np.int64) << 8 | data)
                 first = np.flatnonzero(np.diff(grams, prepend=-1))
                 grams, times = grams[first], np.diff(first, append=len(grams))
                 known, seen = _merge(np.concatenate([known, grams]), np.concatenate([seen, times]))
         yield pa.RecordBatch.from_arrays([pa.array(known, pa.int64()), pa.array(seen, pa.int64())], ["gram", "n"])
 
-    grams = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    gram, n = (grams.column(c).to_numpy() for c in ("gram", "n"))
-    order = np.argsort(gram)
-    gram, n = gram[order], n[order]
-    return weigh(gram >> 8, gram & 255, n, depth)
+    return texts.mapInArrow(local, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def fit(texts: DataFrame, contexts: int = CONTEXTS) -> tuple[Model, DataFrame]:
+    """Learn from every row of ``texts(text)``.
+
+    Returns the model with the most frequent contexts, at most ``contexts`` of
+    two or more bytes, and ``(key, logs)`` of all others.
+    """
+    grams = saved(count(texts), "byte-counts")
+    used = np.sort([r[0] for r in grams.select(F.col("gram").bitwiseAND(255)).distinct().collect()]).astype(np.int64)
+    column = np.full(256, len(used))
+    column[used] = np.arange(len(used))
+    letters = _Alphabet(used)
+    branches = grams.groupBy(F.shiftright("gram", 8 + 5 * (DEPTH - 2)).alias("branch"))
+
+    def summary(part: pa.Table) -> pa.Table:
+        levels, known, visits, log = _branch(part, column, letters)
+        tiers = np.bincount(np.log2(np.concatenate([x.visits for x in levels])).astype(int), minlength=64)
+        trained = np.zeros(BRANCH, bool)
+        trained[levels[-1].known % BRANCH] = True
+        packed = [visits, log, tiers.astype(float), np.packbits(trained, bitorder="little")]
+        return pa.table({"branch": levels[0].known} | {c: [x.tobytes()] for c, x in zip(("visits", "log", "tiers", "trained"), packed)})
+
+    tops = branches.applyInArrow(summary, "branch long, visits binary, log binary, tiers binary, trained binary").toArrow()
+    tops = tops.sort_by("branch")
+    branch = tops.column("branch").to_numpy()
+    visits, log, tiers = (
+        np.frombuffer(b"".join(tops.column(c).to_pylist())).reshape(len(branch), width)
+        for c, width in (("visits", len(used)), ("log", letters.size), ("tiers", 64))
+    )
+    trained = np.zeros((32**DEPTH // BRANCH, BRANCH // 8), np.uint8)
+    trained[branch] = np.frombuffer(b"".join(tops.column("trained").to_pylist()), np.uint8).reshape(len(branch), BRANCH // 8)
+    # Contexts seen this often get a row, the most that fit.
+    fits = np.flatnonzero(np.cumsum(tiers.sum(0)[::-1])[::-1] <= contexts)
+    least = 2 ** int(fits[0]) if len(fits) else math.inf
+
+    first = np.flatnonzero(np.diff(branch >> 5, prepend=-1))
+    one, _, visits, log = climb(branch[first] >> 5, np.add.reduceat(visits, first), np.add.reduceat(log, first), 1, letters)
+    root, *_ = climb(np.zeros(1, np.int64), visits.sum(0, keepdims=True), log.sum(0, keepdims=True), 1, letters)
+    start = np.zeros(1, np.int64), *(np.full((1, letters.size), x) for x in (0.0, 1.0, 0.5))
+    top, state = descend(root + one, start)
+
+    def predict(part: pa.Table) -> pa.Table:
+        levels, *_ = _branch(part, column, letters)
+        found, _ = descend(levels, state)
+        tables = []
+        for length, (level, best) in enumerate(zip(levels, found), 2):
+            often = level.visits >= least
+            logs = letters.logs(best[~often])
+            sizes = np.where(often, 0, logs.shape[1])
+            # A frequent context is sent as its difference from the shorter one.
+            seen = [np.packbits(x).tobytes() if o else b"" for x, o in zip(level.seen, often)]
+            own = [b[x].astype(np.float32).tobytes() if o else b"" for b, x, o in zip(best, level.seen, often)]
+            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            tables.append(
+                pa.table(
+                    {
+                        "key": pa.array(length << 5 * DEPTH | level.known, pa.int32()),
+                        "frequent": often,
+                        "seen": pa.array(seen, pa.binary()),
+                        "best": pa.array(own, pa.binary()),
+                        "logs": pa.ListArray.from_arrays(offsets, logs.ravel()),
+                    }
+                )
+            )
+        return pa.concat_tables(tables)
+
+    kinds = "key int, frequent boolean, seen binary, best binary, logs array<float>"
+    rows = saved(branches.applyInArrow(predict, kinds), "contexts")
+    often = rows.filter("frequent").select("key", "seen", "best").toArrow().sort_by("key")
+    known = [root[0].known, one[0].known]
+    logs = [letters.logs(x) for x in top]
+    best = top[1].astype(np.float32)
+    key = often.column("key").to_numpy()
+    for length in range(2, DEPTH + 1):
+        low, high = np.searchsorted(key, [length << 5 * DEPTH, (length + 1) << 5 * DEPTH])
+        part = often.slice(low, high - low)
+        own = key[low:high] - (length << 5 * DEPTH)
+        best = best[np.searchsorted(known[-1], own >> 5)]
+        bits = np.frombuffer(b"".join(part.column("seen").to_pylist()), np.uint8).reshape(len(own), -(-letters.size // 8))
+        best[np.unpackbits(bits, axis=1, count=letters.size).astype(bool)] = np.frombuffer(
+            b"".join(part.column("best").to_pylist()), np.float32
+        )
+        known.append(own)
+        logs += [letters.logs(best[at : at + 4096].astype(float)) for at in range(0, len(own), 4096)]
+    return _find_rows(known, trained, column, np.concatenate(logs)), rows.filter("not frequent").select("key", "logs")
+
+
+def _find_rows(known: list[np.ndarray], trained: np.ndarray, column: np.ndarray, logs: np.ndarray) -> Model:
+    """Lead each context to its row, given the contexts of each length in the order of their rows."""
+    starts = np.cumsum([0, *map(len, known)])
+    rows = [np.arange(a, b, dtype=np.int32) for a, b in zip(starts[:-1], starts[1:])]
+    index = np.zeros(1, np.int32)
+    for length in range(1, DEPTH):
+        index = np.repeat(index, 32)
+        index[trained.reshape(len(index), -1).any(1)] = -length
+        index[known[length]] = rows[length]
+    parents = np.unique(known[DEPTH] >> 5)
+    slot = np.zeros(len(index), np.int32)
+    slot[parents] = np.arange(1, len(parents) + 1)
+    last = np.full((len(parents) + 1) * 32, -1, np.int32)
+    last[slot[known[DEPTH] >> 5] * 32 + (known[DEPTH] & 31)] = rows[DEPTH]
+    return Model(index, trained.ravel(), slot, last, column, logs)
 
 
 def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -224,16 +310,32 @@ def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
-def text_score(texts: pa.Array, model: Model) -> np.ndarray:
-    """Log10 probability of each text."""
-    context, data, first = code(texts, round(math.log(len(model.index), 32)) + 1)
+def look_up(context: np.ndarray, model: Model) -> np.ndarray:
+    """The row of each context's longest part in the training text, or minus that part's length if it is rare."""
     short = context >> 5
-    row = model.last[model.slot[short] * 32 + (context & 31)]
-    row = np.where(row < 0, model.index[short], row)
-    logs = model.logs[row, model.column[data]].astype(np.float64)
+    row = np.where(model.trained[context >> 3] >> (context & 7) & 1, -DEPTH, model.index[short])
+    own = model.last[model.slot[short] * 32 + (context & 31)]
+    return np.where(own < 0, row, own)
+
+
+def text_score(texts: pa.Array, model: Model) -> np.ndarray:
+    """Log10 probability of each text, without the bytes after rare contexts."""
+    context, data, first = code(texts)
+    row = look_up(context, model)
+    logs = np.where(row < 0, 0, model.logs[row, model.column[data]]).astype(np.float64)
     return np.add.reduceat(logs, first[:-1]) if len(texts) else np.zeros(0)
 
 
+def after_rare(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes after rare contexts: the context's key, the byte's place in its predictions, and the text."""
+    context, data, first = code(texts)
+    row = look_up(context, model)
+    at = np.flatnonzero(row < 0)
+    length = -row[at]
+    key = length << 5 * DEPTH | context[at] >> 5 * (DEPTH - length)
+    return key, model.column[data[at]], np.searchsorted(first, at, "right") - 1
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """``(key, n)``: how often each word, by its hash, and the end of a text occur."""
 
@@ -248,15 +350,18 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter("n > 0")
 
 
-def score(docs: DataFrame, training: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+def score(
+    docs: DataFrame, training: DataFrame, text_col: str = "text", id_col: str = "doc_id", contexts: int = CONTEXTS
+) -> DataFrame:
     """The columns of ``docs`` beside the text as struct ``doc``, scored by models of the texts of ``training``.
 
     Adds ``n_tokens``, ``n_known``, ``train_tokens``, ``word_score`` and
-    ``score``, both log10 probabilities.
+    ``score``, both log10 probabilities.  ``contexts`` bounds what tasks receive
+    and doesn't change results.
     """
     spark = docs.sparkSession
     learned = training.select(training[text_col].alias("text"))
-    model = fit(learned)
+    model, rare_contexts = fit(learned, contexts)
     counts = saved(word_counts(learned), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     base = math.log10(total + 0.5 * (distinct + 1))
@@ -288,7 +393,16 @@ def score(docs: DataFrame, training: DataFrame, text_col: str = "text", id_col:
                 names = ["doc", "row", "n_tokens", "hits", "logs", "score"]
                 yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("row"), *map(pa.array, columns)], names)
 
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rare_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, _, _ = shared.value
+        for batch in batches:
+            rows = batch.column("row").to_numpy()
+            for low, high in W.chunks(batch.column("text")):
+                key, place, text = after_rare(batch.column("text").slice(low, high - low), model)
+                arrays = [pa.array(key, pa.int32()), pa.array(place, pa.int16()), pa.array(rows[low + text])]
+                yield pa.RecordBatch.from_arrays(arrays, ["key", "place", "row"])
+
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, top_keys, _ = shared.value
         for batch in batches:
             rows = batch.column("row").to_numpy()
@@ -307,24 +421,35 @@ def score(docs: DataFrame, training: DataFrame, text_col: str = "text", id_col:
     )
     kinds = f"doc {docs.select(*others).schema.simpleString()}, row long, n_tokens long, hits long, logs double, score double"
     scored = record.mapInArrow(whole, kinds)
-    # Rows that share id and text also share their sums, so each takes its part of them.
     log = F.log10(F.coalesce("n", F.lit(0)) + 0.5) - base
-    looked_up = (
-        record.select("row", "text").mapInArrow(rare, "key long, row long")
+    words = (
+        record.select("row", "text")
+        .mapInArrow(rare_words, "key long, row long")
         .join(counts, "key", "left")
-        .groupBy("row")
-        .agg(F.sum(log).alias("rare_logs"), F.count("n").alias("rare_hits"))
+        .select("row", log.alias("logs"), F.col("n").isNotNull().cast("long").alias("hits"), F.lit(0.0).alias("score"))
+    )
+    letters = (
+        record.select("row", "text")
+        .mapInArrow(rare_bytes, "key int, place short, row long")
+        .join(rare_contexts, "key")
+        .select("row", F.lit(0.0).alias("logs"), F.lit(0).alias("hits"), F.get("logs", F.col("place")).alias("score"))
     )
+    # Rows that share id and text also share their sums, so each takes its part of them.
+    sums = words.unionAll(letters).groupBy("row").agg(*[F.sum(c).alias("rare_" + c) for c in ("logs", "hits", "score")])
     copies = F.count(F.lit(1)).over(Window.partitionBy("row"))
+
+    def both(c: str):
+        return F.col(c) + F.coalesce(F.col("rare_" + c) / F.col("copies"), F.lit(0))
+
     return (
         scored.withColumn("copies", copies)
-        .join(looked_up, "row", "left")
+        .join(sums, "row", "left")
         .select(
             "doc",
             "n_tokens",
-            (F.col("hits") + F.coalesce(F.col("rare_hits") / F.col("copies"), F.lit(0))).cast("long").alias("n_known"),
+            both("hits").cast("long").alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
-            (F.col("logs") + F.coalesce(F.col("rare_logs") / F.col("copies"), F.lit(0.0))).alias("word_score"),
-            "score",
+            both("logs").alias("word_score"),
+            both("score").alias("score"),
         )
     )

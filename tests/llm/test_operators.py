@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+import math
 import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from forecourt.llm import ctw, decontam, langid, mixing, secret_scan, sharding, simhash, substrings, topk, toxicity
@@ -130,10 +131,7 @@ def test_top_k_with_ties_and_odd_vectors(spark):
 
 
 def test_context_tree_gives_probabilities_and_word_scores(docs, rows):
-    texts = pa.array([r[1] for r in rows])
-    context, data, _ = ctw.code(texts)
-    grams, n = np.unique(context.astype(np.int64) << 8 | data, return_counts=True)
-    model = ctw.weigh(grams >> 8, grams & 255, n)
+    model, _ = ctw.fit(docs.select("text"))
     seen = 10 ** model.logs.astype(float)
     assert seen[:, :-1].sum(1) + seen[:, -1] * (257 - seen.shape[1]) == pytest.approx(np.ones(len(seen)), abs=1e-5)
     counts = Counter(w for r in rows for w in [*(r[1] or "").lower().split(), None])
@@ -146,6 +144,67 @@ def test_context_tree_gives_probabilities_and_word_scores(docs, rows):
         assert r.score < 0
 
 
+def tree_weighting(training: list[bytes], text: bytes) -> float:
+    """Log10 probability of ``text`` by one plain tree with a node for each context and decision."""
+    counts: Counter = Counter()
+    bits = lambda byte: [(1 << k | byte >> 8 - k, byte >> 7 - k & 1) for k in range(8)]
+    past = lambda data, i: tuple(b & 31 for b in (bytes(5) + data)[i : i + 5][::-1])
+    for data in training:
+        for i, byte in enumerate(data):
+            for decision, bit in bits(byte):
+                for length in range(6):
+                    counts[past(data, i)[:length], decision, bit] += 1
+
+    def own(context, decision):
+        a, b = (counts[context, decision, bit] for bit in (0, 1))
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    @functools.cache
+    def both(context, decision):
+        """The log probability of a context's own estimate, and of its longer contexts."""
+        if len(context) == 5:
+            return own(context, decision), -math.inf
+        longer = [(*context, c) for c in range(32)]
+        deep = sum(
+            np.logaddexp(*both(c, decision)) - math.log(2) * (len(c) < 5)
+            for c in longer
+            if counts[c, decision, 0] + counts[c, decision, 1]
+        )
+        return own(context, decision), deep
+
+    def chance(context, decision, length=0):
+        a, b = (counts[context[:length], decision, bit] for bit in (0, 1))
+        estimate = (b + 0.5) / (a + b + 1)
+        if length == 5 or not sum(counts[context[: length + 1], decision, bit] for bit in (0, 1)):
+            return estimate
+        one, deep = both(context[:length], decision)
+        share = math.exp(one - np.logaddexp(one, deep))
+        return share * estimate + (1 - share) * chance(context, decision, length + 1)
+
+    total = 0.0
+    for i, byte in enumerate(text):
+        for decision, bit in bits(byte):
+            one = chance(past(text, i), decision)
+            total += math.log10(one if bit else 1 - one)
+    return total
+
+
+def test_context_tree_matches_a_plain_tree_however_few_contexts_are_sent(spark):
+    draw = random.Random(3)
+    training = [" ".join(draw.choices(WORDS, k=30)) for _ in range(12)]
+    # Words in other orders, and cut short, lead to contexts that training lacks.
+    texts = training[:2] + [" ".join(w[: draw.randrange(1, 9)] for w in draw.choices(WORDS, k=30)) for _ in range(6)] + [""]
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
+    learned = spark.createDataFrame([(t,) for t in training], "text string")
+    data = [t.encode() + b"\0" for t in training]
+    expected = [tree_weighting(data, t.encode() + b"\0") for t in texts]
+    for contexts in (0, 300, 10**6):
+        found = ctw.score(docs, learned, contexts=contexts).collect()
+        assert len(found) == len(texts) + 1
+        for r in found:
+            assert r.score == pytest.approx(expected[r.doc.doc_id], rel=1e-4)
+
+
 def test_languages_of_mixed_text(spark):
     draw = random.Random(1)
     of = {"xx": "blan krof stim drul".split(), "yy": "aeo ouia eiu oaie".split(), "ru": "привет мир слово".split()}
