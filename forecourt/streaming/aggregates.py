@@ -2,10 +2,9 @@
 
 Streaming state lives in the query checkpoint (Spark's state store, keyed and
 partitioned like a shuffle), so a restarted query resumes without counting a
-row twice.  Results that change over time are kept as a keyed table: each
-micro-batch upserts its changed rows into the previous version and writes
-the next version under its batch id, so a replayed batch rewrites the same
-version.  None of the streams uses a watermark: late rows update their own
+row twice.  Results that change over time are kept as a log of changes: each
+micro-batch writes only the keys whose totals it changed, in a folder of its own
+that a replay replaces, and readers take the newest row of each key.  None of the streams uses a watermark: late rows update their own
 old day or month and are never dropped; state grows with the number of keys
 (dealer-days, listing ids, usage days), not with rows.
 """
@@ -19,32 +18,31 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import utc_date, violation
 from forecourt.operators import cost as cost_ops
-from forecourt.operators import mutation, quality
+from forecourt.operators import quality
 from forecourt.sources import store
 
 FIRST_COPY_COLUMNS = quality.LISTING_COLUMNS + ("source_file", "landed_at")
 
 
-def versioned_upsert_writer(target: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function upserting each micro-batch into a versioned keyed table."""
+def changes_writer(target: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function storing the rows that a micro-batch changed."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        versions = [
-            int(d.split("=", 1)[1])
-            for d in store.list_dirs(spark, target)
-            if d.startswith("version=") and int(d.split("=", 1)[1]) < batch_id
-        ]
-        if versions:
-            current = spark.read.parquet(f"{target}/version={max(versions)}")
-            updated = mutation.upsert(current, batch.select(*current.columns), keys)
-        else:
-            updated = batch
-        updated.write.mode("overwrite").parquet(f"{target}/version={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
     return write
 
 
+def read_current(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
+    """The newest row of each key (NULL a value) among all changes whose write ended."""
+    found = [f"{target}/{d}" for d in store.list_dirs(spark, target)]
+    found = [d for d in found if store.path_exists(spark, f"{d}/_SUCCESS")]
+    changes = spark.read.option("basePath", target).parquet(*found)
+    values = [c for c in changes.columns if c not in (*keys, "batch")]
+    newest = F.max_by(F.struct(*values), "batch").alias("newest")
+    return changes.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+
+
 def run_available(
     df: DataFrame,
     checkpoint: str,
@@ -116,7 +114,3 @@ def project_usage_cost(usage: DataFrame, prices: DataFrame, resources: DataFrame
     """Running project cost per usage day and product; retractions and restatements add as they come."""
     rows = cost_ops.tagged_or_owned(usage, cost_ops.tagged_resources(resources, tag), [tag])
     return cost_ops.cost_by(rows, prices, ["usage_date", "billing_origin_product"])
-
-
-def latest_version(spark: SparkSession, target: str) -> DataFrame:
-    return store.read_latest(spark, target)
