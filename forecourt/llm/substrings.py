@@ -62,7 +62,7 @@ def _pack(bucket: int, keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -
     return {
         "bucket": bucket,
         "n": len(docs),
-        "keys": keys.astype(np.uint32).tobytes(),
+        "keys": keys.tobytes(),
         "docs": _squeeze(docs),
         "places": _squeeze(places),
     }
@@ -98,7 +98,11 @@ def _compare(rows: DataFrame, hashes, later: bool, buckets: int) -> DataFrame:
     """Packed documents and places of the hashes that other documents share, dealt by document.
 
     ``hashes(batch)`` yields the keys, documents and places of a batch of ``rows``.
+    With ``later``, only entries shared with a smaller document are returned, and
+    keys are compared whole.  Otherwise half of each key is, which may return a few
+    entries too many.
     """
+    kind, unused = (np.uint64, np.uint64(0)) if later else (np.uint32, np.uint64(32))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +117,7 @@ def _compare(rows: DataFrame, hashes, later: bool, buckets: int) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([known], _SCHEMA)
             keys, docs, places = keys[least], docs[least], places[least]
             bucket = (keys % np.uint64(buckets)).astype(np.int64)
-            yield pa.RecordBatch.from_pylist(_deal(bucket, buckets, keys >> np.uint64(32), docs, places), _SCHEMA)
+            yield pa.RecordBatch.from_pylist(_deal(bucket, buckets, (keys >> unused).astype(kind), docs, places), _SCHEMA)
 
     def settle(table: pa.Table) -> pa.Table:
         docs, places, keys, known = [], [], [], []
@@ -121,7 +125,7 @@ def _compare(rows: DataFrame, hashes, later: bool, buckets: int) -> DataFrame:
             docs.append(_stretch(row["docs"], row["n"]))
             places.append(_stretch(row["places"], row["n"]))
             (keys if row["keys"] else known).append(len(docs) - 1)
-        mine = [np.frombuffer(x, np.uint32) for x in table.column("keys").to_pylist() if x]
+        mine = [np.frombuffer(x, kind) for x in table.column("keys").to_pylist() if x]
         owner = np.concatenate([docs[i] for i in keys]) if keys else np.zeros(0, np.int64)
         place = np.concatenate([places[i] for i in keys]) if keys else owner
         found, _ = shared(np.concatenate(mine) if mine else owner, owner, later)

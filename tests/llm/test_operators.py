@@ -8,9 +8,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from forecourt.llm import ctw, decontam, langid, mixing, secret_scan, sharding, simhash, substrings, topk, toxicity
+from forecourt.llm import words as W
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
 SCHEMA = "doc_id long, text string, source string, score int, doc string"
@@ -48,6 +50,21 @@ def test_repeated_passages(docs, rows):
         assert row.kept == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
+def test_passages_with_half_a_hash_in_common_are_kept(spark):
+    buckets = np.uint64(spark.conf.get("spark.sql.shuffle.partitions"))
+    halves = []
+    for low in range(0, 1_200_000, 60_000):
+        texts = pa.array(["a " * 12 + str(i) for i in range(low, low + 60_000)])
+        _, key = W.windows(W.words(texts, substrings.LETTERS), substrings.WINDOW)
+        halves.append(key >> np.uint64(32) << np.uint64(32) | key % buckets)
+    halves = np.concatenate(halves)
+    order = np.argsort(halves, kind="stable")
+    alike = np.flatnonzero(np.diff(halves[order]) == 0)[0]
+    made = [(n, "a " * 12 + str(i)) for n, i in enumerate(order[alike : alike + 2].tolist())]
+    found = substrings.remove_repeated(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert [r.n_removed for r in found] == [0, 0]
+
+
 def test_near_duplicates(docs, rows):
     prints = {r[0]: simhash.fingerprint(r[1]) for r in rows}
     group = {i: i for i in prints}
