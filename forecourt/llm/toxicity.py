@@ -1,15 +1,17 @@
 """Score documents for toxicity with a linear-chain conditional random field over their words.
 
 Labels say which documents are toxic, not which words.  On one half of the
-labelled sample, words that are far more common in toxic documents than chance
-allows become cues of a few strengths.  On the other half, cues inside toxic
+labelled sample, all words that are far more common in toxic documents than
+chance allows become cues of a few strengths.  Equal texts count once there, so
+copies don't make their words telling.  On the other half, cues inside toxic
 documents count as toxic words, and the field learns from windows of words how
 cue strength and neighbours decide.  Judging it on documents that did not pick
 the cues keeps lucky words from looking certain.
 
 Inference covers whole texts.  Words that are no cue all look alike, so a run of
 them is one power of the field's transition matrix, and forward and backward
-passes only stop at cues.  The marginals give the offending words with their
+passes only stop at cues.  Both passes are running products of small matrices,
+taken for all cues of many texts at once.  The marginals give the offending words with their
 offsets, and their sum gives the document's score through a logistic curve
 fitted on the same second half.
 
@@ -35,9 +37,7 @@ from forecourt.llm import words as W
 LETTERS = W.alphabet(W.PUNCTUATION, lower=True)
 # Labelled documents that the model is fitted on, at most about so many.
 TRAINING_DOCS = 30_000
-# Cues kept, the most telling first, and the least deviation from chance that makes a word one.
-# Few are enough, and words that only repeat with copies of a toxic text rank behind real ones.
-MOST_CUES = 500
+# The least deviation from chance that makes a word a cue.
 LEAST_DEVIATION = 4.0
 # Least log odds of each strength, relative to the share of toxic documents.
 STRENGTHS = (0.5, 1.5, 2.5, 3.5, 4.5)
@@ -101,47 +101,63 @@ def train_field(levels: np.ndarray, toxic: np.ndarray, steps: int = 150) -> tupl
     return emission, transition
 
 
+def _running(steps: np.ndarray, longest: int) -> np.ndarray:
+    """The first row of each running product of 2 x 2 matrices, scaled to a sum of 1.
+
+    A matrix of two equal rows starts anew: what comes before it only scales the
+    product.  ``longest`` is the most matrices from one start to the next.
+    """
+    done = steps / steps.sum((1, 2), keepdims=True)
+    reach = 1
+    while reach < longest:
+        before, after = done[:-reach], done[reach:]
+        both = before[:, :, :1] * after[:, :1] + before[:, :, 1:] * after[:, 1:]
+        done = np.concatenate([done[:reach], both / both.sum((1, 2), keepdims=True)])
+        reach *= 2
+    return done[:, 0] / done[:, 0].sum(1, keepdims=True)
+
+
 class Chain:
-    """Exact marginals of the toxic state at the cues of a text."""
+    """Exact marginals of the toxic state at the cues of texts."""
 
     def __init__(self, emission: np.ndarray, transition: np.ndarray):
         self.weight = np.exp(emission)
         self.move = np.exp(transition)
         # A step onto a word that is no cue, scaled so that long runs neither vanish nor overflow.
-        values, self.vectors = np.linalg.eig(self.move * [1.0, self.weight[0]])
-        self.top = np.abs(values).max()
-        self.values = values / self.top
-        self.inverse = np.linalg.inv(self.vectors)
-        self.runs: dict[int, np.ndarray] = {}
-
-    def run(self, words: int) -> np.ndarray:
-        """The matrix of a run of ``words`` other words; very long ones are all alike."""
-        words = min(words, 4096)
-        if words not in self.runs:
-            self.runs[words] = np.maximum((self.vectors * self.values**words @ self.inverse).real, 0)
-        return self.runs[words]
-
-    def marginals(self, place: np.ndarray, level: np.ndarray, length: int) -> np.ndarray:
-        ahead, behind = np.empty((2, len(place), 2))
+        values, vectors = np.linalg.eig(self.move * [1.0, self.weight[0]])
+        powers = (values / np.abs(values).max()) ** np.arange(4097)[:, None]
+        # The matrices of runs of 0, 1, 2 ... other words; very long ones are all alike.
+        self.runs = np.maximum((vectors * powers[:, None] @ np.linalg.inv(vectors)).real, 0)
+
+    def run(self, words: np.ndarray) -> np.ndarray:
+        return self.runs[np.minimum(words, len(self.runs) - 1)]
+
+    def marginals(self, place: np.ndarray, level: np.ndarray, row: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """For cues at ``place`` in the text ``row``, in this order; ``length`` counts the words of each cue's text."""
+        if not len(place):
+            return np.zeros(0)
         weights = np.column_stack([np.ones(len(place)), self.weight[level]])
+        opens = np.append(True, row[1:] != row[:-1])
+        first, last = np.flatnonzero(opens), np.flatnonzero(np.append(opens[1:], True))
+        longest = int((last - first).max()) + 1
+        gap = np.where(opens, place, np.diff(place, prepend=0)) - 1
+        steps = self.run(np.maximum(gap, 0)) @ self.move * weights[:, None]
         # The first word has no step before it.
-        start = np.array([1.0, self.weight[0]]) if place[0] else None
-        now = start @ self.run(int(place[0]) - 1) @ self.move * weights[0] if place[0] else weights[0]
-        ahead[0] = now / now.sum()
-        for k in range(1, len(place)):
-            now = ahead[k - 1] @ self.run(int(place[k] - place[k - 1]) - 1) @ self.move * weights[k]
-            ahead[k] = now / now.sum()
-        now = self.run(length - int(place[-1]) - 1).sum(1)
-        behind[-1] = now / now.sum()
-        for k in range(len(place) - 2, -1, -1):
-            now = self.run(int(place[k + 1] - place[k]) - 1) @ self.move @ (weights[k + 1] * behind[k + 1])
-            behind[k] = now / now.sum()
-        both = ahead * behind
+        start = np.array([1.0, self.weight[0]]) @ steps[first]
+        steps[first] = np.where(place[first, None] > 0, start, weights[first])[:, None]
+        ahead = _running(steps, longest)
+        back = np.roll(steps, -1, axis=0).transpose(0, 2, 1)
+        back[last] = self.run(length[last] - place[last] - 1).sum(2)[:, None]
+        both = ahead * _running(back[::-1], longest)[::-1]
         return both[:, 1] / both.sum(1)
 
 
-def _cues(sample: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and strengths of telling words, from ``sample(text, toxic)``; counts each word once a document."""
+def _cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and strengths of telling words, from ``sample(text, toxic)``; counts each word once a text."""
+    toxic = F.avg("toxic").alias("toxic")
+    share = sample.groupBy(F.xxhash64("text")).agg(toxic).agg(F.avg("toxic")).first()[0]
+    if not share or share == 1:
+        return np.zeros(0, np.uint64), np.zeros(0, int)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,17 +170,15 @@ def _cues(sample: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
                 key, row = key[once], row[once]
                 first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else row
                 marked = np.add.reduceat(toxic[low + row], first) if len(key) else row
-                columns = [key[first].view(np.int64), np.diff(first, append=len(key)), marked.astype(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "n", "marked"])
+                columns = [key[first].view(np.int64), np.diff(first, append=len(key)), marked.astype(float)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "n", "marked"])
 
-    counted = sample.mapInArrow(count, "key long, n long, marked long").groupBy("key")
+    counted = sample.groupBy("text").agg(toxic).mapInArrow(count, "key long, n long, marked double").groupBy("key")
     expected = F.col("n") * share
     told = (
         counted.agg(F.sum("n").alias("n"), F.sum("marked").alias("marked"))
         .withColumn("deviation", (F.col("marked") - expected) / F.sqrt(expected * (1 - share) + 0.25))
         .filter(F.col("deviation") >= LEAST_DEVIATION)
-        .orderBy(F.desc("deviation"), "key")
-        .limit(MOST_CUES)
         .toArrow()
     )
     key, n, marked = (told.column(c).to_numpy() for c in ("key", "n", "marked"))
@@ -173,16 +187,13 @@ def _cues(sample: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray]:
     return key.view(np.uint64)[order], np.maximum(np.searchsorted(STRENGTHS, odds, "right"), 1)[order]
 
 
-def _summary(texts: pa.Array, model: Model, chain: Chain) -> Iterator[tuple[W.Words, int, np.ndarray, np.ndarray]]:
-    """The words of each text with a cue: all words, the text's row, its cues and their marginals."""
+def _summary(texts: pa.Array, model: Model, chain: Chain) -> tuple[W.Words, np.ndarray, np.ndarray]:
+    """All words of the texts, which of them are cues, and the marginals of these."""
     found = W.words(texts, LETTERS)
     level = _strengths(found.key, model.cues, model.strength)
     at = np.flatnonzero(level)
-    edges = np.searchsorted(found.row[at], np.arange(len(texts) + 1))
-    for row in np.flatnonzero(np.diff(edges)):
-        own = at[edges[row] : edges[row + 1]]
-        first, end = found.first[row], found.first[row + 1]
-        yield found, int(row), own, chain.marginals(own - first, level[own], int(end - first))
+    row = found.row[at]
+    return found, at, chain.marginals(at - found.first[row], level[at], row, np.diff(found.first)[row])
 
 
 def fit(docs: DataFrame, text_col: str = "text", toxic_col: str = "toxic", most: int = TRAINING_DOCS) -> Model:
@@ -197,7 +208,7 @@ def fit(docs: DataFrame, text_col: str = "text", toxic_col: str = "toxic", most:
         return empty
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
     sample = labelled.filter(draw < int(min(1.0, most / total) * (1 << 20))).withColumn("half", F.pmod(F.hash("text"), F.lit(2)))
-    cues, strength = _cues(sample.filter("half = 0"), share)
+    cues, strength = _cues(sample.filter("half = 0"))
     if not len(cues):
         return empty
 
@@ -229,8 +240,8 @@ def fit(docs: DataFrame, text_col: str = "text", toxic_col: str = "toxic", most:
         for batch in batches:
             total = np.zeros(len(batch))
             for low, high in W.chunks(batch.column("text")):
-                for _, row, _, marginal in _summary(batch.column("text").slice(low, high - low), field, chain):
-                    total[low + row] = marginal.sum()
+                found, at, marginal = _summary(batch.column("text").slice(low, high - low), field, chain)
+                total[low:high] = np.bincount(found.row[at], marginal, high - low)
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(total)], ["toxic", "total"])
 
     judged = second.mapInArrow(weigh, "toxic int, total double").toArrow()
@@ -260,18 +271,17 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
         for batch in batches:
             for low, high in W.chunks(batch.column("text")):
                 part = batch.slice(low, high - low)
-                total, spans = np.zeros(len(part)), [[] for _ in range(len(part))]
+                found, at, marginal = _summary(part.column("text"), model, chain)
+                total = np.bincount(found.row[at], marginal, len(part))
+                at, marginal = at[marginal >= OFFENDING], marginal[marginal >= OFFENDING]
                 _, begins = W.text_bytes(part.column("text"))
-                points = None
-                for found, row, at, marginal in _summary(part.column("text"), model, chain):
-                    total[row] = marginal.sum()
-                    if points is None:
-                        points = np.concatenate([[0], np.cumsum(found.data & 0xC0 != 0x80)])
-                    for word, p in zip(at[marginal >= OFFENDING], marginal[marginal >= OFFENDING]):
-                        limits = points[[found.start[word], found.end[word]]] - points[begins[row]]
-                        spans[row].append({"start": limits[0], "end": limits[1], "probability": p})
+                points = np.concatenate([[0], np.cumsum(found.data & 0xC0 != 0x80)])
+                limits = [points[x[at]] - points[begins[found.row[at]]] for x in (found.start, found.end)]
+                offsets = pa.array(np.searchsorted(found.row[at], np.arange(len(part) + 1)), pa.int32())
+                words = pa.StructArray.from_arrays([*map(pa.array, limits), pa.array(marginal)], fields=list(span))
+                spans = pa.ListArray.from_arrays(offsets, words)
                 scores = _logistic(model.curve[0] + model.curve[1] * np.log1p(total))
-                arrays = [part.column("doc"), pa.array(scores), pa.array(spans, pa.list_(span))]
+                arrays = [part.column("doc"), pa.array(scores), spans]
                 yield pa.RecordBatch.from_arrays(arrays, ["doc", "score", "spans"])
 
     others = [c for c in docs.columns if c != text_col]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 import random
 from collections import Counter
@@ -262,6 +263,37 @@ def test_toxic_spans_on_held_out_rows(spark):
     assert toxicity.score(rows.drop("toxic"), toxicity.fit(rows.filter("toxic = 0"))).first().score < 1e-6
 
 
+def test_every_telling_word_is_a_cue_and_copies_are_not(spark):
+    # Invented words stand for toxic ones.
+    draw = random.Random(3)
+    made = []
+    for i in range(12_000):
+        words = draw.choices(WORDS, k=20)
+        if toxic := i % 6 == 0:
+            words[3:12] = [f"slur{draw.randrange(900)}" for _ in range(9)]
+        made.append((" ".join(words), int(toxic)))
+    copied = [(" ".join(f"copy{k}x{n}" for n in range(800)), 1) for k in range(4) for _ in range(100)]
+    model = toxicity.fit(spark.createDataFrame(made + copied, "text string, toxic int"))
+    is_cue = lambda word: W.words(pa.array([word]), toxicity.LETTERS).key[0] in model.cues
+    assert sum(is_cue(f"slur{n}") for n in range(900)) > 800
+    assert not any(is_cue(f"copy{k}x{n}") for k in range(4) for n in range(0, 800, 50))
+
+
+def test_marginals_match_all_labellings():
+    chain = toxicity.Chain(np.array([-2.0, -1, 0, 1, 2, 3]), np.array([[0.5, -1.0], [-0.7, 0.9]]))
+    texts = [[0, 3, 0, 0, 5, 1, 0], [2], [4, 4, 0], [0, 0, 1, 2, 3, 0, 0, 5]]
+    expected = []
+    for levels in texts:
+        sums = np.zeros((len(levels), 2))
+        for states in itertools.product((0, 1), repeat=len(levels)):
+            weight = math.prod(chain.weight[x] for x, s in zip(levels, states) if s)
+            weight *= math.prod(chain.move[a, b] for a, b in itertools.pairwise(states))
+            sums[np.arange(len(levels)), states] += weight
+        expected += [s[1] / s.sum() for s, x in zip(sums, levels) if x]
+    cues = [(k, x, row, len(levels)) for row, levels in enumerate(texts) for k, x in enumerate(levels) if x]
+    assert chain.marginals(*np.array(cues).T) == pytest.approx(expected)
+
+
 def test_empty_tables(docs, spark, tmp_path):
     none = docs.filter("doc_id < 0")
     items = spark.createDataFrame([], "item_id string, text string")
