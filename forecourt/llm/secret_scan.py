@@ -8,9 +8,10 @@ window slides over it, and the counts of its characters change by one in and
 one out, which gives the Shannon entropy at each step without a recount.  What
 counts as random depends on the characters in the window: hexadecimal digits
 alone carry at most 4 bits, letters and digits more.  The span reaches from the
-first to the last window above its class's limit.  Runs that an allow-list
-pattern describes, such as links, file names and UUIDs, are left out, and so
-are runs that overlap a known shape.
+first to the last window above its class's limit.  Known shapes and long
+repeats of one character are cut out of a run first, and each remaining part is
+searched, so a key joined to an id or a ruler is still found.  Runs and parts
+that an allow-list pattern describes, such as file names and UUIDs, are left out.
 
 NULL and empty texts have no spans.  Repeated rows get equal results, and extra
 columns stay.  Offsets count code points, the end exclusive.
@@ -36,13 +37,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+REPEAT = re.compile(r"(.)\1{5,}")  # rulers, placeholders and padding
+JOINTS = "=/+_-"
 # Characters of the window, and for each class the least entropy in bits.
 WINDOW = 20
 LIMITS = {"hexadecimal": 3.0, "letters": 4.2, "letters and digits": 3.7, "key symbols": 3.9}
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUIDs
     r"[A-Za-z]+([_/-][A-Za-z]+)+",  # names and paths made of words
-    r".*(?P<same>.)(?P=same){5,}.*",  # rulers and placeholders
     r"[0-9_=/+-]+",  # numbers, dates and lines
 )
 KINDS = ("assign", "access", "hex", "entropy")
@@ -100,6 +102,16 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def remaining(text: str, start: int, end: int, known: Sequence[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a run, long enough for a window, between known shapes and long repeats."""
+    cuts = [(a, b) for a, _, b in known if a < end and start < b]
+    cuts += [m.span() for m in REPEAT.finditer(text, start, end)]
+    for low, high in [*sorted(cuts), (end, end)]:
+        if low - start >= WINDOW:
+            yield start, low
+        start = max(start, high)
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text", allowed: Sequence[str] = ALLOWED) -> DataFrame:
     """The columns of ``docs`` beside the text as struct ``doc``, with its ``spans``.
 
@@ -114,12 +126,15 @@ def find_secrets(docs: DataFrame, text_col: str = "text", allowed: Sequence[str]
                 part = batch.slice(low, high - low)
                 found = []
                 for text in part.column("text").to_pylist():
-                    spans = known_spans(text) if text else []
+                    known = known_spans(text) if text else []
+                    spans = list(known)
                     for run in CANDIDATE.finditer(text or ""):
-                        if any(a < run.end() and run.start() < b for a, _, b in spans) or harmless.fullmatch(run[0]):
+                        if harmless.fullmatch(run[0]):
                             continue
-                        if span := random_span(run[0]):
-                            spans.append((run.start() + span[0], 3, run.start() + span[1]))
+                        for start, end in remaining(text, *run.span(), known):
+                            rest = text[start:end]
+                            if not harmless.fullmatch(rest.strip(JOINTS)) and (span := random_span(rest)):
+                                spans.append((start + span[0], 3, start + span[1]))
                     found.append([{"start": a, "end": b, "kind": KINDS[k]} for a, k, b in sorted(spans)])
                 kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
                 yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(found, kind)], ["doc", "spans"])

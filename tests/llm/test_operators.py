@@ -245,6 +245,21 @@ def test_secrets(docs, spark):
     assert secret_scan.random_span("abcdefabcdefabcdefabcdef") is None
 
 
+def test_secrets_joined_to_known_shapes_and_repeats(spark):
+    # Keys and ids are made up for the test.
+    key = "q7Zp4Lw9Xc2Vb6Nm1Kd8Rt3Yh5"
+    access = "AKIAABCDEFGHIJKLMN1"
+    made = [access + joint + key for joint in "=/-_"] + ["-" * 12 + key, key + "A" * 9 + key[::-1]]
+    made += ["-" * 40, "x" * 12 + "-path/of/plain/words/only", access + "/path/of/plain/words/only/"]
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    found = {}
+    for r in secret_scan.find_secrets(rows).collect():
+        found[r.doc.doc_id] = [made[r.doc.doc_id][s.start : s.end] for s in r.spans if s.kind == "entropy"]
+    assert all(len(found[n]) == 1 and key in found[n][0] for n in range(5))
+    assert found[5] == [key, key[::-1]]
+    assert found[6] == found[7] == found[8] == []
+
+
 def test_toxic_spans_on_held_out_rows(spark):
     draw = random.Random(2)
     made = []
