@@ -16,8 +16,11 @@ from forecourt.sources.tables import read_table
 
 
 def drop_languageless(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language can be identified."""
-    found = langid.identify(docs, langid.fit(docs))
+    """Drop documents in which no language can be identified: without labels to learn from, those without a letter."""
+    model = langid.fit(docs)
+    if not model.languages:
+        return docs.filter(docs["text"].rlike(r"[\p{L}\p{M}]"))
+    found = langid.identify(docs, model)
     return found.filter(found["language"] != langid.UNDETERMINED).select("doc.*")
 
 

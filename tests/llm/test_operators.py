@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from forecourt.llm import ctw, decontam, langid, mixing, secret_scan, sharding, simhash, substrings, topk, toxicity
 from forecourt.llm import words as W
 
@@ -234,6 +235,12 @@ def test_languages_of_mixed_text(spark):
     assert 0.7 < scores[0] < 0.8 and scores[3] == 0
 
 
+def test_unlabelled_corpus_keeps_texts_with_letters(spark):
+    texts = ["plain words", "Привет", "你好", "123 -- !!", "", None]
+    made = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_languageless(spark, made, "").collect()) == [0, 1, 2]
+
+
 def test_secrets(docs, spark):
     # Keys and passwords are made up for the test.
     key = "q7Zp4Lw9Xc2Vb6Nm1Kd8Rt3Yh5"
