@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm import ctw, decontam, langid, mixing, secret_scan, sharding, simhash, substrings, topk, toxicity
+from forecourt.llm import ctw, decontam, langid, lexical, mixing, secret_scan, sharding, simhash, substrings, token_codes, topk, toxicity
 from forecourt.llm.scratch import saved
 from forecourt.session import scratch_path
 from forecourt.sources.tables import read_table
@@ -136,3 +138,22 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def stored_tokens(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Where the token ids of each document lie in the stored corpus, read back from its blocks.
+
+    ``tokenizer`` is the file of a byte-level tokenizer.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    blocks = saved(token_codes.encode_documents(read_table(spark, root, "documents"), vocabulary), "token-blocks")
+    return token_codes.read_documents(blocks).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
+    )
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents whose words match each benchmark item best."""
+    found = lexical.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=50)
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")

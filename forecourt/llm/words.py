@@ -18,9 +18,7 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-_powers: dict[int, np.ndarray] = {}
 
 
 class Alphabet(NamedTuple):
@@ -83,18 +81,25 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]
         low = high
 
 
+def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, as many as ``count`` says, in a row."""
+    return np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole word."""
     x = (x ^ (x >> np.uint64(32))) * _STEP
     return x ^ (x >> np.uint64(29))
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    if base not in _powers or len(_powers[base]) < n:
-        steps = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
-        steps[0] = 1
-        _powers[base] = np.cumprod(steps)
-    return _powers[base][:n]
+def _powers(n: int) -> np.ndarray:
+    steps = np.full(n, _BASE, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps)
+
+
+# Powers for the places in a word; only longer words need a table of their own.
+_COMMON_POWERS = _powers(4096)
 
 
 def words(texts: pa.Array, letters: Alphabet) -> Words:
@@ -118,9 +123,12 @@ def words(texts: pa.Array, letters: Alphabet) -> Words:
     end = np.flatnonzero(shuts & inside) + 1
     first = np.searchsorted(start, at)
     row = np.repeat(np.arange(len(texts)), np.diff(first))
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(raw)), out=sums[1:])
-    key = (sums[end] - sums[start]) * _power(_INVERSE, len(raw) + 1)[start]
+    length = end - start
+    offset = np.cumsum(length) - length
+    longest = int(length.max(initial=0))
+    powers = _COMMON_POWERS if longest <= len(_COMMON_POWERS) else _powers(longest)
+    values = (data[inside].astype(np.uint64) + np.uint64(1)) * powers[ranges(np.zeros_like(length), length)]
+    key = np.add.reduceat(values, offset) if len(offset) else np.zeros(0, np.uint64)
     return Words(data, start, end, first, row, mix(key))
 
 
