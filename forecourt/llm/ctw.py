@@ -12,9 +12,9 @@ tree is built in branches: all contexts that end in the same two bytes, at most
 ``32 ** 3`` of full length, are weighed in one task.  Only a summary of each of
 the at most 1024 branches meets on the driver, which weighs the top of the tree.
 
-Every context of the training text keeps its own predictions.  Those of the
-most frequent, at most ``CONTEXTS`` and so of fixed size, are sent to all tasks.
-All others stay in a table, and the bytes that follow them are joined to it.
+Every context of the training text keeps its own predictions.  All tasks receive
+what the most frequent contexts, at most ``CONTEXTS``, say of the bytes that have
+followed them.  All else stays in a table, and the bytes that need it are joined.
 
 The word score adds, over the words and one end of text, the smoothed log
 frequency of each among the training words.  Frequent words, of which there can
@@ -33,6 +33,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,12 +51,16 @@ _END = -(1 << 63)  # the key of the end of a text
 
 
 class Model(NamedTuple):
-    """``logs[row, column]`` holds log10 probabilities of each byte after each frequent context.
+    """What frequent contexts say of the bytes that followed them.
 
     A context finds its row by all its bytes in ``last``, or else by all but the
     oldest in ``index``.  There, -n stands for a context of n bytes whose
     predictions must be joined.  The bits of ``trained`` tell which contexts of
     full length occur in the training text.
+
+    ``column`` numbers the bytes, and the bits of ``follows[row]`` tell which of
+    them have a log10 probability in ``logs``, from place ``start[row]`` on.  Its
+    last value is 0, for bytes that are joined.
     """
 
     index: np.ndarray
@@ -63,6 +68,9 @@ class Model(NamedTuple):
     slot: np.ndarray  # of each context without its oldest byte, the place in ``last``
     last: np.ndarray
     column: np.ndarray
+    key: np.ndarray
+    follows: np.ndarray
+    start: np.ndarray
     logs: np.ndarray
 
 
@@ -71,6 +79,7 @@ class Level(NamedTuple):
 
     known: np.ndarray
     visits: np.ndarray
+    follows: np.ndarray
     seen: np.ndarray
     estimate: np.ndarray
     share: np.ndarray
@@ -137,7 +146,7 @@ def climb(
             log = np.logaddexp(own, below)
             share = np.exp(own - log)
             log -= math.log(2)
-        found.append(Level(known, visits.sum(1), seen, estimate, share))
+        found.append(Level(known, visits.sum(1), visits > 0, seen, estimate, share))
         first = np.flatnonzero(np.diff(known >> 5, prepend=-1))
         known, visits, below = known[first] >> 5, np.add.reduceat(visits, first), np.add.reduceat(log, first)
     return found[::-1], known, visits, below
@@ -147,7 +156,7 @@ def descend(levels: list[Level], above: tuple[np.ndarray, ...]) -> tuple[list[np
     """What each context predicts, given the mix of all shorter ones, and the state for the next level."""
     found = []
     parent, mixed, left, best = above
-    for known, _, seen, estimate, share in levels:
+    for known, _, _, seen, estimate, share in levels:
         up = np.searchsorted(parent, known >> 5)
         # Where a context has no evidence, the shorter one decides.
         best = np.where(seen, mixed[up] + left[up] * estimate, best[up])
@@ -204,7 +213,7 @@ def fit(texts: DataFrame, contexts: int = CONTEXTS) -> tuple[Model, DataFrame]:
     """Learn from every row of ``texts(text)``.
 
     Returns the model with the most frequent contexts, at most ``contexts`` of
-    two or more bytes, and ``(key, logs)`` of all others.
+    two or more bytes, and ``(key, logs)`` of all contexts.
     """
     grams = saved(count(texts), "byte-counts")
     used = np.sort([r[0] for r in grams.select(F.col("gram").bitwiseAND(255)).distinct().collect()]).astype(np.int64)
@@ -246,47 +255,53 @@ def fit(texts: DataFrame, contexts: int = CONTEXTS) -> tuple[Model, DataFrame]:
         tables = []
         for length, (level, best) in enumerate(zip(levels, found), 2):
             often = level.visits >= least
-            logs = letters.logs(best[~often])
-            sizes = np.where(often, 0, logs.shape[1])
-            # A frequent context is sent as its difference from the shorter one.
-            seen = [np.packbits(x).tobytes() if o else b"" for x, o in zip(level.seen, often)]
-            own = [b[x].astype(np.float32).tobytes() if o else b"" for b, x, o in zip(best, level.seen, often)]
-            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            logs = letters.logs(best)
+            # A frequent context is also sent to all tasks, as far as it has been followed.
+            bits, own = _pack(level.follows[often], logs[often])
+            sent = np.zeros(len(often), np.int64)
+            sent[often] = level.follows[often].sum(1)
+            offsets = np.arange(len(logs) + 1, dtype=np.int32) * logs.shape[1]
+            blanks = pa.array(~often)
+            follows = np.zeros((len(often), bits.shape[1]), np.uint64)
+            follows[often] = bits
             tables.append(
                 pa.table(
                     {
                         "key": pa.array(length << 5 * DEPTH | level.known, pa.int32()),
-                        "frequent": often,
-                        "seen": pa.array(seen, pa.binary()),
-                        "best": pa.array(own, pa.binary()),
+                        "frequent": pc.invert(blanks),
+                        "follows": pa.FixedSizeListArray.from_arrays(follows.ravel().view(np.int64), bits.shape[1]).cast(pa.list_(pa.int64())),
+                        "own": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sent)]), pa.int32()), own),
                         "logs": pa.ListArray.from_arrays(offsets, logs.ravel()),
                     }
                 )
             )
         return pa.concat_tables(tables)
 
-    kinds = "key int, frequent boolean, seen binary, best binary, logs array<float>"
+    kinds = "key int, frequent boolean, follows array<long>, own array<float>, logs array<float>"
     rows = saved(branches.applyInArrow(predict, kinds), "contexts")
-    often = rows.filter("frequent").select("key", "seen", "best").toArrow().sort_by("key")
-    known = [root[0].known, one[0].known]
-    logs = [letters.logs(x) for x in top]
-    best = top[1].astype(np.float32)
-    key = often.column("key").to_numpy()
-    for length in range(2, DEPTH + 1):
-        low, high = np.searchsorted(key, [length << 5 * DEPTH, (length + 1) << 5 * DEPTH])
-        part = often.slice(low, high - low)
-        own = key[low:high] - (length << 5 * DEPTH)
-        best = best[np.searchsorted(known[-1], own >> 5)]
-        bits = np.frombuffer(b"".join(part.column("seen").to_pylist()), np.uint8).reshape(len(own), -(-letters.size // 8))
-        best[np.unpackbits(bits, axis=1, count=letters.size).astype(bool)] = np.frombuffer(
-            b"".join(part.column("best").to_pylist()), np.float32
-        )
-        known.append(own)
-        logs += [letters.logs(best[at : at + 4096].astype(float)) for at in range(0, len(own), 4096)]
-    return _find_rows(known, trained, column, np.concatenate(logs)), rows.filter("not frequent").select("key", "logs")
-
-
-def _find_rows(known: list[np.ndarray], trained: np.ndarray, column: np.ndarray, logs: np.ndarray) -> Model:
+    often = rows.filter("frequent").select("key", "follows", "own").toArrow().sort_by("key")
+    short = letters.logs(np.concatenate(top))
+    bits, own = _pack(np.ones(short.shape, bool)[:, : len(used)], short)
+    key = np.concatenate([root[0].known, 1 << 5 * DEPTH | one[0].known, often.column("key").to_numpy()])
+    follows = np.concatenate([bits, *[x.flatten().to_numpy().view(np.uint64).reshape(-1, bits.shape[1]) for x in often.column("follows").chunks]])
+    logs = np.concatenate([own, *[x.flatten().to_numpy() for x in often.column("own").chunks], [0]]).astype(np.float32)
+    sizes = np.bitwise_count(follows).sum(1, dtype=np.int64)
+    known = [key[slice(*np.searchsorted(key, [n << 5 * DEPTH, (n + 1) << 5 * DEPTH]))] - (n << 5 * DEPTH) for n in range(DEPTH + 1)]
+    rows_of = _find_rows(known, trained)
+    # The contexts of less than two bytes are complete but for bytes that were never seen.
+    every = pa.table({"key": pa.array(key[: len(short)], pa.int32()), "logs": pa.array(list(short), pa.list_(pa.float32()))})
+    table = rows.select("key", "logs").unionAll(texts.sparkSession.createDataFrame(every))
+    return Model(*rows_of, column, key, follows, np.cumsum(sizes) - sizes, logs), table
+
+
+def _pack(follows: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that followed each context as bits of 64-bit numbers, and their log probabilities in a row."""
+    padded = np.zeros((len(follows), -(-max(1, follows.shape[1]) // 64) * 64), bool)
+    padded[:, : follows.shape[1]] = follows
+    return np.packbits(padded, axis=1, bitorder="little").view("<u8"), logs[:, : follows.shape[1]][follows]
+
+
+def _find_rows(known: list[np.ndarray], trained: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Lead each context to its row, given the contexts of each length in the order of their rows."""
     starts = np.cumsum([0, *map(len, known)])
     rows = [np.arange(a, b, dtype=np.int32) for a, b in zip(starts[:-1], starts[1:])]
@@ -300,7 +315,7 @@ def _find_rows(known: list[np.ndarray], trained: np.ndarray, column: np.ndarray,
     slot[parents] = np.arange(1, len(parents) + 1)
     last = np.full((len(parents) + 1) * 32, -1, np.int32)
     last[slot[known[DEPTH] >> 5] * 32 + (known[DEPTH] & 31)] = rows[DEPTH]
-    return Model(index, trained.ravel(), slot, last, column, logs)
+    return index, trained.ravel(), slot, last
 
 
 def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -318,22 +333,34 @@ def look_up(context: np.ndarray, model: Model) -> np.ndarray:
     return np.where(own < 0, row, own)
 
 
+def _predictions(context: np.ndarray, data: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of each context, the column of the byte after it, and its place in ``logs``, or -1 if it must be joined."""
+    row, column = look_up(context, model), model.column[data]
+    word, bit = np.divmod(column, 64)
+    bits, bit = model.follows[row, np.minimum(word, model.follows.shape[1] - 1)], bit.astype(np.uint64)
+    known = (row >= 0) & (word < model.follows.shape[1]) & (bits >> bit & np.uint64(1)).astype(bool)
+    place = model.start[row] + np.bitwise_count(bits & ((np.uint64(1) << bit) - np.uint64(1)))
+    for before in range(model.follows.shape[1] - 1):
+        place += np.where(word > before, np.bitwise_count(model.follows[:, before])[row], 0)
+    return row, column, np.where(known, place, -1)
+
+
 def text_score(texts: pa.Array, model: Model) -> np.ndarray:
-    """Log10 probability of each text, without the bytes after rare contexts."""
+    """Log10 probability of each text, without the bytes that must be joined."""
     context, data, first = code(texts)
-    row = look_up(context, model)
-    logs = np.where(row < 0, 0, model.logs[row, model.column[data]]).astype(np.float64)
+    _, _, place = _predictions(context, data, model)
+    logs = model.logs[place].astype(np.float64)
     return np.add.reduceat(logs, first[:-1]) if len(texts) else np.zeros(0)
 
 
-def after_rare(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes after rare contexts: the context's key, the byte's place in its predictions, and the text."""
+def left_over(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes that must be joined: the context's key, the byte's place in its predictions, and the text."""
     context, data, first = code(texts)
-    row = look_up(context, model)
-    at = np.flatnonzero(row < 0)
-    length = -row[at]
-    key = length << 5 * DEPTH | context[at] >> 5 * (DEPTH - length)
-    return key, model.column[data[at]], np.searchsorted(first, at, "right") - 1
+    row, column, place = _predictions(context, data, model)
+    at = np.flatnonzero(place < 0)
+    length = np.maximum(-row[at], 0)
+    key = np.where(row[at] < 0, length << 5 * DEPTH | context[at] >> 5 * (DEPTH - length), model.key[row[at]])
+    return key, column[at], np.searchsorted(first, at, "right") - 1
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -367,9 +394,8 @@ def score(
     base = math.log10(total + 0.5 * (distinct + 1))
     top = counts.filter(F.col("n") * FREQUENT >= total).toArrow()
     order = np.argsort(top.column("key").to_numpy())
-    shared = spark.sparkContext.broadcast(
-        (model, top.column("key").to_numpy()[order], top.column("n").to_numpy()[order])
-    )
+    shared = spark.sparkContext.broadcast(model)
+    shared_words = spark.sparkContext.broadcast((top.column("key").to_numpy()[order], top.column("n").to_numpy()[order]))
 
     def frequent(keys: np.ndarray, top_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(top_keys):
@@ -378,7 +404,7 @@ def score(
         return place, top_keys[place] == keys
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, top_keys, top_counts = shared.value
+        model, (top_keys, top_counts) = shared.value, shared_words.value
         for batch in batches:
             for low, high in W.chunks(batch.column("text")):
                 part = batch.slice(low, high - low)
@@ -394,16 +420,16 @@ def score(
                 yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("row"), *map(pa.array, columns)], names)
 
     def rare_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, _, _ = shared.value
+        model = shared.value
         for batch in batches:
             rows = batch.column("row").to_numpy()
             for low, high in W.chunks(batch.column("text")):
-                key, place, text = after_rare(batch.column("text").slice(low, high - low), model)
+                key, place, text = left_over(batch.column("text").slice(low, high - low), model)
                 arrays = [pa.array(key, pa.int32()), pa.array(place, pa.int16()), pa.array(rows[low + text])]
                 yield pa.RecordBatch.from_arrays(arrays, ["key", "place", "row"])
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, top_keys, _ = shared.value
+        top_keys, _ = shared_words.value
         for batch in batches:
             rows = batch.column("row").to_numpy()
             for low, high in W.chunks(batch.column("text")):

@@ -20,7 +20,9 @@ are encoded whole.  An empty table gives no blocks.
 
 from __future__ import annotations
 
+import itertools
 import json
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,16 +34,18 @@ from tokenizers import Tokenizer
 
 from forecourt.llm import words as W
 
-BLOCK_TOKENS = 4 << 20
+BLOCK_TOKENS = 1 << 20
 # Bytes of text whose pieces are encoded together.
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 6 << 20
 # Pieces are joined to strings of about so many bytes before they are encoded.
 _JOINED_BYTES = 1 << 16
 
 # Pieces that an encoder remembers from one batch to the next.
-_REMEMBERED = 300_000
+_REMEMBERED = 400_000
 
-_SPACE = np.isin(np.arange(256), list(W.SPACE))
+_SPACE, _LETTER, _SIGN = (
+    np.isin(np.arange(256), list(x.encode() if isinstance(x, str) else x)) for x in (W.SPACE, string.ascii_letters, string.punctuation)
+)
 
 
 def _solid(raw: np.ndarray) -> np.ndarray:
@@ -149,15 +153,15 @@ class Encoder:
         if not len(raw):
             return np.zeros(0, np.uint32), np.zeros(len(at), np.int64)
         cut = np.zeros(len(raw) + 1, bool)
-        cut[1:-1] = _SPACE[raw[1:]] & _solid(raw)[:-1]
+        cut[1:-1] = _SPACE[raw[1:]] & _solid(raw)[:-1] | _SIGN[raw[1:]] & _LETTER[raw[:-1]]
         cut[at] = True
         starts = np.flatnonzero(cut)
         pieces = pa.Array.from_buffers(
             pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(np.ascontiguousarray(raw))]
         ).dictionary_encode()
         kinds = pieces.dictionary
-        names = kinds.to_pylist()
-        place = np.fromiter((self.known.get(x, -1) for x in names), np.int64, len(names))
+        names = kinds.to_numpy(zero_copy_only=False)
+        place = np.fromiter(map(self.known.get, names, itertools.repeat(-1)), np.int64, len(names))
         new = np.flatnonzero(place < 0)
         ids, size = self._encode_pieces(kinds.take(pa.array(new))) if len(new) else (self.ids[:0], self.size[:0])
         place[new] = len(self.size) + np.arange(len(new))

@@ -150,8 +150,8 @@ def test_top_k_with_ties_and_odd_vectors(spark):
 
 
 def test_context_tree_gives_probabilities_and_word_scores(docs, rows):
-    model, _ = ctw.fit(docs.select("text"))
-    seen = 10 ** model.logs.astype(float)
+    _, contexts = ctw.fit(docs.select("text"))
+    seen = 10 ** np.array([r.logs for r in contexts.collect()])
     assert seen[:, :-1].sum(1) + seen[:, -1] * (257 - seen.shape[1]) == pytest.approx(np.ones(len(seen)), abs=1e-5)
     counts = Counter(w for r in rows for w in [*(r[1] or "").lower().split(), None])
     total, size = sum(counts.values()), len(counts)
