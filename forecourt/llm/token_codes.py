@@ -36,12 +36,12 @@ from forecourt.llm import words as W
 
 BLOCK_TOKENS = 1 << 20
 # Bytes of text whose pieces are encoded together.
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 3 << 20
 # Pieces are joined to strings of about so many bytes before they are encoded.
 _JOINED_BYTES = 1 << 16
 
 # Pieces that an encoder remembers from one batch to the next.
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 
 _SPACE, _LETTER, _SIGN = (
     np.isin(np.arange(256), list(x.encode() if isinstance(x, str) else x)) for x in (W.SPACE, string.ascii_letters, string.punctuation)
