@@ -8,6 +8,11 @@
   and three ranks among groups within each month.
 * ``listings_detail``: each listing with dealer and calendar attributes.
 
+The first three marts are sums over two tables of totals, one per dealer, group
+and day, the other per model version, month and price.  Totals of new listings
+can be added to stored ones with :func:`add_totals`, so a refresh reads no listing
+twice; the prices with their counts also give the exact median.
+
 Plans aggregate before they join: dealer and calendar attributes depend only
 on the grouping keys, so the joins see one row per dealer-day or per
 group-dealer-month instead of one row per listing.  Partial aggregation runs
@@ -21,7 +26,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions import labels
-from forecourt.functions.columns import mean_of
 from forecourt.operators.joins import join_calendar, join_dimension
 
 CALENDAR_COLUMNS = ("day_name", "is_weekend", "week_iso", "month", "quarter", "year")
@@ -159,59 +163,102 @@ def _dealer_attributes(dealers: DataFrame, with_group_id: bool) -> DataFrame:
     return dealers.select(*cols)
 
 
-def concession_daily_kpis(silver: DataFrame, dealers: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Dealer-day KPIs; only days with sales have a row, unknown dealers drop out."""
-    daily = silver.groupBy("concession_id", "sale_date").agg(
-        F.count(F.lit(1)).alias("nb_listings"),
-        F.count_if(is_new()).alias("nb_neuf"),
-        F.count_if(is_used()).alias("nb_occasion"),
-        F.sum(F.col("price").cast("long")).alias("total_revenue"),
-        mean_of("price").alias("avg_price"),
-        _sum_if(is_new(), "price").alias("revenue_neuf"),
-        _sum_if(is_used(), "price").alias("revenue_occasion"),
-        mean_of("age").alias("avg_age"),
-        mean_of("km").alias("avg_km"),
-        mean_of("nb_photos").alias("avg_photos"),
-        F.count_if(is_electric()).alias("nb_electrique"),
-        F.count_if(is_hybrid()).alias("nb_hybride"),
-        F.count_if(is_combustion()).alias("nb_thermique"),
+# Keys of the two tables of totals that the aggregated marts are made of.
+DAY_TOTALS = ("concession_id", "group_id", "sale_date")
+PRICE_TOTALS = ("brand", "model", "version", "segment", "year", "month", "price")
+
+
+def _totals() -> dict[str, Column]:
+    """What is summed over listings; every total can be added up further."""
+    return {
+        "listings": F.count(F.lit(1)),
+        "new": F.count_if(is_new()),
+        "used": F.count_if(is_used()),
+        "revenue": F.sum(F.col("price").cast("long")),
+        "priced": F.count("price"),
+        "revenue_new": _sum_if(is_new(), "price"),
+        "revenue_used": _sum_if(is_used(), "price"),
+        "electric": F.count_if(is_electric()),
+        "hybrid": F.count_if(is_hybrid()),
+        "combustion": F.count_if(is_combustion()),
+    } | {f"{c}_{kind}": of for c in ("age", "km", "nb_photos") for kind, of in (("sum", F.sum(F.col(c).cast("long"))), ("count", F.count(c)))}
+
+
+def day_totals(silver: DataFrame) -> DataFrame:
+    """Totals per dealer, listed group and sale day."""
+    return silver.groupBy(*DAY_TOTALS).agg(*[of.alias(c) for c, of in _totals().items()])
+
+
+def price_totals(silver: DataFrame) -> DataFrame:
+    """Totals per model version, sale month and price."""
+    months = silver.withColumns({"year": F.year("sale_date"), "month": F.month("sale_date")})
+    return months.groupBy(*PRICE_TOTALS).agg(*[of.alias(c) for c, of in _totals().items()])
+
+
+def add_totals(totals: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Totals of the same keys added up."""
+    return totals.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in _totals()])
+
+
+def _mean(c: str) -> Column:
+    return F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_count"))
+
+
+def kpis_of(totals: DataFrame, dealers: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Dealer-day KPIs from day totals; only days with sales have a row, unknown dealers drop out."""
+    daily = totals.groupBy("concession_id", "sale_date").agg(
+        F.sum("listings").alias("nb_listings"),
+        F.sum("new").alias("nb_neuf"),
+        F.sum("used").alias("nb_occasion"),
+        F.sum("revenue").alias("total_revenue"),
+        F.try_divide(F.sum("revenue"), F.sum("priced")).alias("avg_price"),
+        F.sum("revenue_new").alias("revenue_neuf"),
+        F.sum("revenue_used").alias("revenue_occasion"),
+        _mean("age").alias("avg_age"),
+        _mean("km").alias("avg_km"),
+        _mean("nb_photos").alias("avg_photos"),
+        F.sum("electric").alias("nb_electrique"),
+        F.sum("hybrid").alias("nb_hybride"),
+        F.sum("combustion").alias("nb_thermique"),
     )
     with_dealer = join_dimension(daily, _dealer_attributes(dealers, with_group_id=True), "concession_id")
     return join_calendar(with_dealer, calendar).select(*KPI_COLUMNS)
 
 
-def model_performance(silver: DataFrame) -> DataFrame:
-    """Model-version monthly performance over all listings, unknown dealers included.
+def concession_daily_kpis(silver: DataFrame, dealers: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Dealer-day KPIs of silver listings."""
+    return kpis_of(day_totals(silver), dealers, calendar)
+
+
+def models_of(totals: DataFrame) -> DataFrame:
+    """Model-version monthly performance from price totals, listings of unknown dealers included.
 
-    The exact median is Spark's ``percentile``, whose buffer counts each
-    distinct price once, so its memory grows with the distinct prices of a
-    group rather than with its rows.
+    The exact median is Spark's ``percentile`` over prices that count as often
+    as they were listed, so it never sees single listings.
     """
     return (
-        silver.groupBy(
-            "brand",
-            "model",
-            "version",
-            "segment",
-            F.year("sale_date").alias("year"),
-            F.month("sale_date").alias("month"),
-        )
+        totals.groupBy("brand", "model", "version", "segment", "year", "month")
         .agg(
-            F.count(F.lit(1)).alias("nb_listings"),
-            F.sum(F.col("price").cast("long")).alias("total_revenue"),
-            mean_of("price").alias("avg_price"),
-            F.percentile(F.col("price"), F.lit(0.5)).alias("median_price"),
-            mean_of("age").alias("avg_age"),
-            mean_of("km").alias("avg_km"),
-            mean_of("nb_photos").alias("avg_photos"),
-            F.count_if(is_new()).alias("nb_neuf"),
-            F.count_if(is_electric()).alias("nb_electrique"),
-            F.count_if(is_hybrid()).alias("nb_hybride"),
+            F.sum("listings").alias("nb_listings"),
+            F.sum("revenue").alias("total_revenue"),
+            F.try_divide(F.sum("revenue"), F.sum("priced")).alias("avg_price"),
+            F.percentile(F.col("price"), F.lit(0.5), F.col("listings")).alias("median_price"),
+            _mean("age").alias("avg_age"),
+            _mean("km").alias("avg_km"),
+            _mean("nb_photos").alias("avg_photos"),
+            F.sum("new").alias("nb_neuf"),
+            F.sum("electric").alias("nb_electrique"),
+            F.sum("hybrid").alias("nb_hybride"),
         )
         .select(*MODEL_COLUMNS)
     )
 
 
+def model_performance(silver: DataFrame) -> DataFrame:
+    """Model-version monthly performance of silver listings."""
+    return models_of(price_totals(silver))
+
+
 def rank_within(df: DataFrame, partition: list[str], metrics: dict[str, str]) -> DataFrame:
     """One descending rank per metric within each partition; ties share a rank and leave a gap."""
     ranks = {}
@@ -221,19 +268,19 @@ def rank_within(df: DataFrame, partition: list[str], metrics: dict[str, str]) ->
     return df.withColumns(ranks)
 
 
-def group_scorecard(silver: DataFrame, dealers: DataFrame) -> DataFrame:
-    """Group-month scorecard.  ``group_id`` comes from the listing, ``group_name`` from the dealer."""
-    per_dealer = silver.groupBy(
+def scorecard_of(totals: DataFrame, dealers: DataFrame) -> DataFrame:
+    """Group-month scorecard from day totals.  ``group_id`` comes from the listing, ``group_name`` from the dealer."""
+    per_dealer = totals.groupBy(
         "group_id",
         "concession_id",
         F.year("sale_date").alias("year"),
         F.month("sale_date").alias("month"),
     ).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum(F.col("price").cast("long")).alias("_revenue"),
-        F.count(F.col("price")).alias("_priced"),
-        F.count_if(is_electric()).alias("_ev"),
-        F.count_if(is_new()).alias("_new"),
+        F.sum("listings").alias("_rows"),
+        F.sum("revenue").alias("_revenue"),
+        F.sum("priced").alias("_priced"),
+        F.sum("electric").alias("_ev"),
+        F.sum("new").alias("_new"),
     )
     named = join_dimension(per_dealer, dealers.select("concession_id", "group_name"), "concession_id")
     # After the dealer join each (group, name, month) holds one row per dealer,
@@ -260,6 +307,11 @@ def group_scorecard(silver: DataFrame, dealers: DataFrame) -> DataFrame:
     return ranked.select(*SCORECARD_COLUMNS)
 
 
+def group_scorecard(silver: DataFrame, dealers: DataFrame) -> DataFrame:
+    """Group-month scorecard of silver listings."""
+    return scorecard_of(day_totals(silver), dealers)
+
+
 def listings_detail(silver: DataFrame, dealers: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each silver listing with its dealer's attributes and calendar attributes.
 

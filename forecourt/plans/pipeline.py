@@ -1,37 +1,45 @@
 """The listing pipeline of a table folder: bronze, silver, quality counts, the four marts.
 
-The streams of ``forecourt.streaming.refresh`` load the landed rows into a
-store in the cluster's shared folder.  Jobs read bronze, silver and the marts
-from that store, so landed rows are parsed once and not for every question.
+The landed rows are loaded into a :class:`~forecourt.streaming.warehouse.Warehouse`
+at a fixed place in the cluster's shared folder.  Jobs read bronze, silver and the
+marts from it, in this session and in later ones.  Landed files that are new since
+the last load are added; anything else that has changed loads everything anew.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators import quality
-from forecourt.operators.marts import MART_KEYS, build_marts
-from forecourt.session import scratch_path
+from forecourt.operators.marts import MART_KEYS
+from forecourt.session import checkpoint_root
 from forecourt.sources import store
 from forecourt.sources.tables import Tables, stream_table, table_path
-from forecourt.streaming import refresh
-
-STORE_SOURCES = ("landed_listings", "dealers", "calendar_days")
-_STORES: dict[tuple, refresh.Store] = {}
-
-
-def current_store(spark: SparkSession, root: str) -> refresh.Store:
-    """The store of a table folder, loaded on first use and again whenever a source table has changed."""
-    stamps = tuple(store.stamp(spark, table_path(root, name)) for name in STORE_SOURCES)
-    key = (spark.sparkContext.applicationId, root, stamps)
-    if key not in _STORES:
+from forecourt.streaming.warehouse import Warehouse
+
+# Raised whenever the stored tables change in columns or meaning.
+STORE_FORMAT = 1
+
+
+def current_store(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse of a table folder, brought up to date with its files."""
+    name = hashlib.sha256(f"{STORE_FORMAT}:{root.rstrip('/')}".encode()).hexdigest()[:24]
+    house = Warehouse(spark, f"{checkpoint_root(spark)}/forecourt/warehouse-{name}")
+    dimensions = [list(store.stamp(spark, table_path(root, t))) for t in ("dealers", "calendar_days")]
+    state = house.state()
+    known = json.loads(state["note"]) if state else {"dimensions": None, "newest": 0, "landed": None}
+    # Files that had landed before, by number and size, and all there are now.
+    before, now = store.files_until(spark, table_path(root, "landed_listings"), known["newest"])
+    same = known["dimensions"] == dimensions and known["landed"] == before[:2]
+    if not same or now != before:
         t = Tables(spark, root)
-        target = scratch_path(spark, "store")
-        landed_rows = stream_table(spark, root, "landed_listings")
-        refresh.incremental_refresh(spark, landed_rows, target, t.dealers, t.calendar_days, full=True)
-        _STORES[key] = refresh.Store(target)
-    return _STORES[key]
+        note = json.dumps({"dimensions": dimensions, "newest": now[2], "landed": now[:2]})
+        house.run(stream_table(spark, root, "landed_listings"), t.dealers, t.calendar_days, full=not same, note=note)
+    return house
 
 
 def landed(spark: SparkSession, root: str) -> DataFrame:
@@ -41,22 +49,18 @@ def landed(spark: SparkSession, root: str) -> DataFrame:
 
 def silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows of a table folder."""
-    return refresh.read_batches(spark, current_store(spark, root).table("silver"), refresh.SILVER_SCHEMA)
+    return current_store(spark, root).read("silver_listings")
 
 
 def marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The four marts of a table folder."""
-    current = current_store(spark, root)
-    if not refresh.touched_months(spark, current.table("silver")):
-        # Nothing has been sold, so no mart has files yet.
-        t = Tables(spark, root)
-        return build_marts(silver(spark, root), t.dealers, t.calendar_days)
-    return {mart: refresh.read_mart(spark, current, mart) for mart in MART_KEYS}
+    house = current_store(spark, root)
+    return {mart: house.read(mart) for mart in MART_KEYS}
 
 
 def bronze_listings(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows: every landed row with a positive integer price, typed."""
-    return refresh.read_batches(spark, current_store(spark, root).table("bronze"), refresh.BRONZE_SCHEMA)
+    return current_store(spark, root).read("bronze_listings")
 
 
 def silver_listings(spark: SparkSession, root: str) -> DataFrame:

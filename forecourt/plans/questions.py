@@ -18,6 +18,7 @@ from forecourt.operators.security import rls_filter
 from forecourt.plans import pipeline
 from forecourt.plans.pipeline import DETAIL_CTE, KPIS_CTE, MODELS_CTE, SCORECARD_CTE
 from forecourt.sources.tables import Tables
+from forecourt.streaming.warehouse import Warehouse
 
 DEFAULT_PRINCIPAL = "platform.admin@corp.example"
 DEFAULT_AS_OF = dt.date(2026, 1, 31)
@@ -30,16 +31,14 @@ def secured_marts(
     """The four marts as ``principal`` sees them; model performance is not filtered.
 
     With ``store_root`` the marts are read from a refreshed store (see
-    ``forecourt.streaming.refresh``) instead of being computed from the
+    ``forecourt.streaming.warehouse``) instead of being computed from the
     landed rows, which is how questions run against large data.
     """
     t = Tables(spark, root)
     if store_root is None:
         marts = pipeline.marts(spark, root)
     else:
-        from forecourt.streaming.refresh import Store, read_mart
-
-        marts = {m: read_mart(spark, Store(store_root), m) for m in MART_KEYS}
+        marts = {m: Warehouse(spark, store_root).read(m) for m in MART_KEYS}
     ent, mem = t.entitlements, t.memberships
     return {
         "concession_daily_kpis": rls_filter(marts["concession_daily_kpis"], ent, mem, principal),

@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,34 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile()) if fs.exists(p) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in one step; raises ``FileExistsError`` if there is one already."""
+    fs, p = _fs(spark, path)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    # Some stores let a rename replace a file, so look first.
+    if fs.exists(p) or not fs.rename(draft, p):
+        raise FileExistsError(f"{path} was written by another run")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -54,6 +83,18 @@ def stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
     return summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime()
 
 
+def files_until(spark: SparkSession, path: str, newest: int) -> tuple[list[int], list[int]]:
+    """Number, size and newest modification time of a table's files: of those up to ``newest``, and of all."""
+    fs, p = _fs(spark, path)
+    found, files = fs.listFiles(p, True), []
+    while found.hasNext():
+        status = found.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            files.append((status.getLen(), status.getModificationTime()))
+    parts = [f for f in files if f[1] <= newest], files
+    return tuple([len(part), sum(n for n, _ in part), max((t for _, t in part), default=0)] for part in parts)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder within one file system; its data stay where they are."""
     fs, p = _fs(spark, source)

@@ -163,6 +163,22 @@ RESOURCE_REGISTRY = T.StructType(
     ]
 )
 
+_WRITE = T.StructType([T.StructField("mart", _S), T.StructField("rows_written", _L)])
+
+REFRESH_RUNS = T.StructType(
+    [
+        T.StructField("run_id", _L),
+        T.StructField("pipeline_id", _S),
+        T.StructField("started_at", _TS),
+        T.StructField("ended_at", _TS),
+        T.StructField("state", _S),
+        T.StructField("full_refresh", _B),
+        T.StructField("writes", T.ArrayType(_WRITE)),
+    ]
+)
+
+REFRESH_RUN_USAGE = T.StructType([T.StructField("record_id", _S), T.StructField("run_id", _L)])
+
 SCHEMAS: dict[str, T.StructType] = {
     "landed_listings": LANDED_LISTINGS,
     "dealers": DEALERS,
@@ -176,6 +192,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "billing_usage": BILLING_USAGE,
     "list_prices": LIST_PRICES,
     "resource_registry": RESOURCE_REGISTRY,
+    "refresh_runs": REFRESH_RUNS,
+    "refresh_run_usage": REFRESH_RUN_USAGE,
 }
 
 

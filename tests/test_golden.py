@@ -8,11 +8,12 @@ listing keeps NULL calendar attributes.  All rows are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators import marts, quality
+from forecourt.operators import cost, marts, quality
 from forecourt.operators.calendar import calendar_dimension
 from forecourt.operators.security import rls_filter
 from forecourt.sources.tables import LANDED_LISTINGS
@@ -142,3 +143,30 @@ def test_plans_stay_in_the_jvm(silver, dealers, calendar):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "CartesianProduct" not in plan
     assert F is not None
+
+
+def test_cost_of_refresh_runs(spark):
+    """Usage, prices and runs made up for the test."""
+    hour = lambda n: dt.datetime(2026, 1, 1, n)
+    prices = spark.createDataFrame(
+        [("S", hour(0), hour(5), (Decimal("0.5"),)), ("S", hour(5), None, (Decimal("2"),)), ("S", hour(8), None, (Decimal("1"),))],
+        "sku_name string, price_start_time timestamp, price_end_time timestamp, pricing struct<default:decimal(38,18)>",
+    )
+    usage = spark.createDataFrame(
+        # At 8 two prices are valid, and the last record takes back the first.
+        [("a", "S", hour(1), Decimal(3)), ("b", "S", hour(8), Decimal(1)), ("c", "S", hour(2), Decimal(-3)), ("d", "other", hour(1), Decimal(9)), ("e", "S", hour(1), Decimal(9))],
+        "record_id string, sku_name string, usage_start_time timestamp, usage_quantity decimal(38,18)",
+    )
+    links = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("d", 4), ("e", 99)], "record_id string, run_id long")
+    runs = spark.createDataFrame(
+        [(1, [("m", 4), ("m", 3), ("n", None)]), (2, []), (3, [("m", 7)]), (4, None), (5, [("m", 2)])],
+        "run_id long, writes array<struct<mart:string,rows_written:long>>",
+    )
+    found = {r.run_id: (r.rows_written, float(r.cost_usd), r.cost_per_row) for r in cost.cost_per_run(runs, links, usage, prices).collect()}
+    assert found == {
+        1: (7, 1.5, Decimal("0.214286")),
+        2: (0, 3.0, None),
+        3: (7, -1.5, Decimal("-0.214286")),
+        4: (0, 0.0, None),
+        5: (2, 0.0, Decimal("0.000000")),
+    }

@@ -36,7 +36,8 @@ def test_utc_date_ignores_the_session_time_zone(spark, zone):
 
 def test_questions_read_the_store_and_follow_changed_tables(spark, small_root, tmp_path):
     root = str(tmp_path / "tables")
-    shutil.copytree(small_root, root)
+    shutil.copytree(small_root, root, copy_function=shutil.copyfile)
+    (tmp_path / "tables").chmod(0o755)
     before = pipeline.silver(spark, root).count()
     files = questions.top_dealers_by_revenue(spark, root).inputFiles()
     assert any("/concession_daily_kpis/" in f for f in files)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from forecourt.sources import landing, store
 from forecourt.streaming import refresh
 
@@ -11,16 +13,15 @@ from forecourt.streaming import refresh
 def _land(folder, name: str, header: list[str], values: list[str]) -> None:
     day = folder / "sales" / "sale_date=2025-11-03"
     day.mkdir(parents=True, exist_ok=True)
-    (day / name).write_text(",".join(header) + "\n" + ",".join(values) + "\n")
+    (day / name).write_text("".join(",".join(record) + "\n" for record in (header, values) if record), encoding="utf-8")
 
 
 def test_extra_columns_and_quotes_are_read(spark, tmp_path):
     _land(tmp_path, "a.csv", ["listing_id", "price", "brand"], ["L1", "9000", '"Le ""Grand"" garage, Lyon"'])
     _land(tmp_path, "b.csv", ["remark", "price", "listing_id"], ["new", "8000", "L2"])
-    wide = [f"extra_{i}" for i in range(40)]
-    _land(tmp_path, "c.csv", [*wide, "listing_id", "price"], ["x"] * 40 + ["L3", "7000"])
-    root = landing.qualified_root(spark, str(tmp_path))
-    rows = landing.bind_by_header(landing.read_raw(spark, str(tmp_path)), root).collect()
+    wide = [f"extra_{i}" for i in range(150)]
+    _land(tmp_path, "c.csv", [*wide, "listing_id", "price"], ["x"] * 150 + ["L3", "7000"])
+    rows = landing.read_landing(spark, str(tmp_path)).collect()
     assert {(r.listing_id, r.price, r.brand) for r in rows} == {
         ("L1", "9000", 'Le "Grand" garage, Lyon'),
         ("L2", "8000", None),
@@ -28,6 +29,34 @@ def test_extra_columns_and_quotes_are_read(spark, tmp_path):
     }
 
 
+def test_odd_files_are_read_whole_or_set_aside_by_batches_and_streams(spark, tmp_path):
+    _land(tmp_path, "again.csv", ["listing_id", "price"], ["L1", "1\nlisting_id,price\nL2,2"])
+    _land(tmp_path, "broken_line.csv", ["version", "listing_id"], ['"GT\nline, two"', "L3"])
+    _land(tmp_path, "one_column.csv", ["\ufefflisting_id"], ["L4"])
+    _land(tmp_path, "header_only.csv", ["listing_id", "price"], [])
+    _land(tmp_path, "no_header.csv", ["L5", "5"], ["L6", "6"])
+    want = {("L1", "1", None), ("L2", "2", None), ("L3", None, "GT\nline, two"), ("L4", None, None)}
+    landed = str(tmp_path / "sales")
+    batch = landing.read_files(spark, [landed], landed)
+    stream = landing.take_in(spark, landed, str(tmp_path / "taken"))
+    for rows, files in ((landing.rows_of(batch), landing.files(batch)), stream):
+        assert {(r.listing_id, r.price, r.version) for r in rows.collect()} == want
+        found = {r.source_file.rsplit("/", 1)[-1]: (r.rows, r.problem) for r in files.collect()}
+        refused = found.pop("no_header.csv")
+        assert refused == (0, landing.NO_HEADER)
+        assert found == {"again.csv": (2, None), "broken_line.csv": (1, None), "one_column.csv": (1, None), "header_only.csv": (0, None)}
+    # Nothing is taken in twice.
+    assert landing.take_in(spark, landed, str(tmp_path / "taken")).rows.count() == 4
+    with pytest.raises(Exception, match="no_header.csv"):
+        landing.read_landing(spark, landed).collect()
+
+
+def test_a_written_line_break_reads_back(spark, tmp_path):
+    rows = spark.createDataFrame([("L1", 'a\n"b",c', "2025-11-03")], "listing_id string, brand string, sale_date string")
+    landing.write_partitioned_csv(rows, str(tmp_path / "out"), ("listing_id", "brand"))
+    assert [tuple(r) for r in landing.read_landing(spark, str(tmp_path / "out")).select("listing_id", "brand").collect()] == [("L1", 'a\n"b",c')]
+
+
 def test_stream_reads_files_of_any_age(spark, tmp_path):
     rows = spark.createDataFrame([("L1",), ("L2",)], "listing_id string").coalesce(1)
     landed = tmp_path / "landed"
