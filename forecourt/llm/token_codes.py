@@ -20,6 +20,7 @@ are encoded whole.  An empty table gives no blocks.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 import string
@@ -177,6 +178,12 @@ class Encoder:
         return all_ids[W.ranges((np.cumsum(all_sizes) - all_sizes)[which], count)], sums[np.searchsorted(starts, at)]
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> Encoder:
+    """One encoder for all tasks of a worker, so that each finds the pieces remembered before."""
+    return Encoder(vocabulary)
+
+
 def encode_documents(
     docs: DataFrame, vocabulary: str, end: int = 0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -189,7 +196,7 @@ def encode_documents(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = Encoder(shared.value), 0
+        encoder, start = _encoder(shared.value), 0
         names, tokens, sizes = [], [], []
 
         def block() -> pa.RecordBatch:
@@ -212,6 +219,7 @@ def encode_documents(
                     names, tokens, sizes = [], [], []
         if names:
             yield block()
+        pa.default_memory_pool().release_unused()
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
