@@ -6,6 +6,7 @@ import functools
 import itertools
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -104,6 +105,55 @@ def test_benchmark_passages(spark, docs, rows):
     assert {r.doc.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect()} == wanted
 
 
+def test_longest_benchmark_matches_of_texts_that_repeat_themselves():
+    draw = random.Random(3)
+    say = lambda n: " ".join(draw.choices("ab", k=n))
+    texts, items = [say(n) for n in (0, 3, 40, 90, 90)], [say(n) for n in (2, 5, 30, 60, 60)] + ["", "a " * 12]
+    tests = decontam.read_benchmark(pa.array(items), 6)
+    found = W.words(pa.array(texts), decontam.LETTERS)
+    got = decontam.find_matches(found, tests)
+    longest, held = {}, set()
+    for r, text in enumerate(texts):
+        words, upto = text.split(), 0
+        for p in range(len(words)):
+            best = 0
+            for i, item in enumerate(items):
+                own = item.split()
+                for q in range(len(own)):
+                    n = next((n for n, (a, b) in enumerate(zip(words[p:], own[q:])) if a != b), min(len(words) - p, len(own) - q))
+                    if n >= 6 or (q == 0 and n == len(own)):
+                        best = max(best, n)
+                        held.add((r, i))
+            if p + best > max(upto, p):
+                longest[r, p] = best
+                upto = p + best
+    row = found.row[got.place]
+    assert dict(zip(zip(row.tolist(), (got.place - found.first[row]).tolist()), got.length.tolist())) == longest
+    assert set(zip(got.text.tolist(), got.item.tolist())) == held
+    for place, length, test in zip(got.place, got.length, got.test):
+        assert (found.key[place : place + length] == tests.key[test : test + length]).all()
+
+
+def test_benchmark_search_of_one_repeated_word_needs_memory_as_the_text_grows():
+    used = []
+    for n in (20_000, 80_000):
+        tracemalloc.start()
+        tests = decontam.read_benchmark(pa.array(["same " * (n // 100)]), 10)
+        got = decontam.find_matches(W.words(pa.array(["same " * n]), decontam.LETTERS), tests)
+        used.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert got.length.max() == n // 100
+    assert used[1] < 6 * used[0]
+
+
+def test_benchmark_larger_than_one_pass(spark, docs, monkeypatch):
+    items = spark.createDataFrame([(i, r.text) for i, r in enumerate(docs.filter("length(text) between 1 and 900").collect())], "item_id long, text string")
+    chosen = ["doc.doc_id", "n_words", "n_hit", "items"]
+    once = decontam.find_passages(docs, items).select(chosen).collect()
+    monkeypatch.setattr(decontam, "BLOCK_BYTES", 4000)
+    assert sorted(decontam.find_passages(docs, items).select(chosen).collect()) == sorted(once)
+
+
 def test_mix_reaches_capped_targets(spark):
     made = [(i, "w " * (1 + i % 7), ["a", "b", "c", None][min(3, i % 40)]) for i in range(20_000)]
     planned = mixing.plan_mix(spark.createDataFrame(made, "doc_id long, text string, source string")).collect()
