@@ -31,6 +31,7 @@ UNDETERMINED = "und"
 # Documents that the model is fitted on, at most about so many.
 TRAINING_DOCS = 20_000
 SWITCH_PENALTY = 12.0
+SPANS = "spans array<struct<start: int, end: int, language: string>>"
 TRIGRAMS = WHOLE_WORDS = 1 << 16
 FEATURES = TRIGRAMS + WHOLE_WORDS
 # First code points of ranges whose letters share a script; 0 stands for any other script.
@@ -59,9 +60,10 @@ class Model(NamedTuple):
 
 
 class Spelled(NamedTuple):
-    """Words of some texts: text, script and letters of each, and a feature for each letter and word."""
+    """Words of some texts: text, place in it, script and letters of each, and a feature for each letter and word."""
 
     row: np.ndarray
+    at: np.ndarray
     start: np.ndarray
     length: np.ndarray
     script: np.ndarray
@@ -97,8 +99,9 @@ def spell(texts: list[str]) -> Spelled:
     first = np.concatenate([[0], np.cumsum(end - start)[:-1]]).astype(np.int64) if len(start) else start
     word = np.add.reduceat(W.mix(triple * (at - np.repeat(start, end - start) + 1).astype(np.uint64)), first) if len(start) else triple
     lengths = np.array([len(text.lower()) + 1 if text else 1 for text in texts], np.int64)
-    row = np.searchsorted(np.cumsum(lengths), start, "right")
-    return Spelled(row, first, end - start, kind[start], trigram, TRIGRAMS + (W.mix(word) >> np.uint64(48)).astype(np.int64))
+    ends = np.cumsum(lengths)
+    row = np.searchsorted(ends, start, "right")
+    return Spelled(row, start - (ends - lengths)[row], first, end - start, kind[start], trigram, TRIGRAMS + (W.mix(word) >> np.uint64(48)).astype(np.int64))
 
 
 def decode(scores: np.ndarray, row: np.ndarray, penalty: float) -> np.ndarray:
@@ -133,12 +136,29 @@ def decode(scores: np.ndarray, row: np.ndarray, penalty: float) -> np.ndarray:
     return path
 
 
-def label(texts: list[str], model: Model, penalty: float) -> tuple[list[str], np.ndarray]:
-    """The language and score of each text."""
+def _spans(texts: list[str], languages: list[str], found: Spelled, path: np.ndarray) -> pa.Array:
+    """Neighbouring words of one language joined, for each text: first character, end (exclusive) and language."""
+    first = np.flatnonzero((np.diff(found.row, prepend=-1) != 0) | (np.diff(path, prepend=-1) != 0))
+    last = np.append(first[1:], len(path)) - 1 if len(first) else first
+    row, start, end = found.row[first], found.at[first], found.at[last] + found.length[last]
+    for one in np.unique(row):
+        if "\u0130" in texts[one]:
+            # This capital letter alone has two characters in lower case; places count the text as it is.
+            place = np.repeat(np.arange(len(texts[one])), [1 + (c == "\u0130") for c in texts[one]])
+            own = row == one
+            start[own], end[own] = place[start[own]], place[end[own] - 1] + 1
+    names = pa.array(languages, pa.string()).take(pa.array(path[first]))
+    spans = pa.StructArray.from_arrays([pa.array(start, pa.int32()), pa.array(end, pa.int32()), names], ["start", "end", "language"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32()), spans)
+
+
+def label_spans(texts: list[str], model: Model, penalty: float) -> tuple[list[str], np.ndarray, pa.Array]:
+    """The language and score of each text, and the language of each of its spans."""
     found = spell(texts)
     languages = len(model.languages)
     if not languages or not len(found.start):
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        none = found._replace(row=found.row[:0], at=found.at[:0], length=found.length[:0])
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts)), _spans(texts, model.languages, none, np.zeros(0, np.int64))
     scores = np.empty((len(found.start), languages), np.float32)
     for one in range(languages):
         table = model.scores[one]
@@ -150,7 +170,12 @@ def label(texts: list[str], model: Model, penalty: float) -> tuple[list[str], np
     total = letters.sum(1)
     best = letters.argmax(1)
     names = [model.languages[b] if t else UNDETERMINED for b, t in zip(best, total)]
-    return names, letters.max(1) / np.maximum(total, 1)
+    return names, letters.max(1) / np.maximum(total, 1), _spans(texts, model.languages, found, path)
+
+
+def label(texts: list[str], model: Model, penalty: float) -> tuple[list[str], np.ndarray]:
+    """The language and score of each text."""
+    return label_spans(texts, model, penalty)[:2]
 
 
 def _texts(column: pa.Array) -> Iterator[tuple[int, int, list[str]]]:
@@ -197,15 +222,19 @@ def fit(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", most: i
 
 
 def identify(docs: DataFrame, model: Model, text_col: str = "text", penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """``docs`` as struct ``doc`` with its ``language`` and ``score``."""
+    """``docs`` as struct ``doc`` with its ``language`` and ``score``, and the ``spans`` of one language in it.
+
+    Spans go from the first letter of a word to the last one of a word, as places
+    in the text from 0, the end exclusive.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, texts in _texts(batch.column(1)):
-                names, scores = label(texts, shared.value, penalty)
-                columns = [batch.column(0).slice(low, high - low), pa.array(names, pa.string()), pa.array(scores)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc", "language", "score"])
+                names, scores, spans = label_spans(texts, shared.value, penalty)
+                columns = [batch.column(0).slice(low, high - low), pa.array(names, pa.string()), pa.array(scores), spans]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "language", "score", "spans"])
 
     record = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[text_col].alias("text"))
-    return record.mapInArrow(scan, f"doc {docs.schema.simpleString()}, language string, score double")
+    return record.mapInArrow(scan, f"doc {docs.schema.simpleString()}, language string, score double, {SPANS}")

@@ -27,12 +27,13 @@ def mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def languages(spark: SparkSession, root: str) -> DataFrame:
-    """The language of each document, by a model that never saw a fifth of them."""
+    """The language of each document and of its parts, by a model that never saw a fifth of them."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     model = langid.fit(docs.filter(_fold(5) != 0))
     found = langid.identify(docs.select("doc_id", "text"), model)
-    return found.select("doc.doc_id", "language", "score").select(
-        "doc_id", (_fold(5) == 0).alias("held_out"), F.col("language").alias("lang_pred"), "score"
+    spans = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s.language, s.start, s.end)), ",")
+    return found.select("doc.doc_id", "language", "score", spans.alias("spans")).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), F.col("language").alias("lang_pred"), "score", "spans"
     )
 
 

@@ -285,6 +285,16 @@ def test_languages_of_mixed_text(spark):
     assert 0.7 < scores[0] < 0.8 and scores[3] == 0
 
 
+def test_spans_of_each_language_in_a_text(spark):
+    # Words made up for the test.
+    made = [("xx", "krof brok drokk " * 60), ("yy", "aeo eiu ouia " * 60)]
+    model = langid.fit(spark.createDataFrame(made, "lang string, text string"))
+    texts = ["krof " * 9 + "- " + "ouia " * 9, None, "\u0130 " + "aeo " * 8, "12"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc.doc_id: [tuple(s) for s in r.spans] for r in langid.identify(docs, model).collect()}
+    assert found == {0: [(0, 44, "xx"), (47, 91, "yy")], 1: [], 2: [(0, 33, "yy")], 3: []}
+
+
 def test_unlabelled_corpus_keeps_texts_with_letters(spark):
     texts = ["plain words", "Привет", "你好", "123 -- !!", "", None]
     made = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
