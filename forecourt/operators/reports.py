@@ -43,11 +43,12 @@ def late_arrival_report(landed: DataFrame, late_after_days: int = 1) -> DataFram
 def relanded_listing_report(landed: DataFrame) -> DataFrame:
     """Listings landed more than once, and whether the copies agree.
 
-    Copies are first reduced to distinct contents per listing, so the
-    distinct counts aggregate over few rows per key.
+    Listings that landed once, nearly all of them, are left out first, so the
+    distinct counts, which take every row several times, see few rows.
     """
     content = F.struct(*[F.col(c) for c in LISTING_TEXT_COLUMNS])
-    rows = landed.filter(F.col("listing_id").isNotNull())
+    landings = F.count(F.lit(1)).over(Window.partitionBy("listing_id"))
+    rows = landed.filter(F.col("listing_id").isNotNull()).withColumn("_landings", landings).filter("_landings > 1")
     return (
         rows.groupBy("listing_id")
         .agg(
@@ -58,7 +59,6 @@ def relanded_listing_report(landed: DataFrame) -> DataFrame:
             F.min("landed_at").alias("first_landed"),
             F.max("landed_at").alias("last_landed"),
         )
-        .filter(F.col("copies") > 1)
         .withColumn("corrected", F.col("distinct_contents") > 1)
     )
 

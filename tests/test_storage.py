@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from forecourt.plans import reports
 from forecourt.sources import landing, store
 from forecourt.sources.tables import ENTITLEMENTS, LISTING_TEXT_COLUMNS
 
@@ -97,3 +98,21 @@ def test_month_refresh_leaves_untouched_months_unwritten(spark, small_root):
     assert r.read_mart(spark, target, "listings_detail").count() == (
         silver.join(t.dealers.select("concession_id"), "concession_id", "left_semi").count()
     )
+
+
+def test_parts_are_written_without_sorting_the_rows(spark, tmp_path):
+    path = str(tmp_path / "parts")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", "concat('m', id % 3) AS part")
+    store.write_parts(rows, path, "part")
+    # In one task, neighbours in a file are as far apart as they came.
+    file = spark.read.parquet(f"{path}/part=m1").select("id").collect()
+    assert [r.id for r in file] == list(range(1, 100, 3))
+    store.write_parts(rows.selectExpr("id", "concat('m', id % 40) AS part"), path, "part")
+    assert spark.read.parquet(path).selectExpr("count(*)", "count(DISTINCT part)", "sum(id)").first() == (100, 40, 4950)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
+def test_relanded_report_counts_distinct_values_of_relanded_listings_only(spark, small_root):
+    plan = reports.relanded_listing_report(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" in plan and "> 1" in plan[plan.index("Expand") :]
