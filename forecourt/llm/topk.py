@@ -103,6 +103,7 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 10) -> DataFrame:
     blocks = _pack(spread, BLOCK_ROWS).select(
         "ids", "weights", F.pmod(F.xxhash64("ids"), F.lit(buckets)).cast("int").alias("bucket")
     )
-    found = blocks.join(asked, "bucket").drop("bucket").mapInArrow(score, "query_id long, id long, score long")
+    # Spark takes the repeated query blocks for small and would send them all through the driver.
+    found = blocks.join(asked.hint("merge"), "bucket").drop("bucket").mapInArrow(score, "query_id long, id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", place.alias("rank"), "id", "score").filter(F.col("rank") <= k)

@@ -199,6 +199,14 @@ def test_top_k_with_ties_and_odd_vectors(spark):
         assert found[q] == sorted(scores, key=lambda x: (-x[1], x[0]))[:7]
 
 
+def test_query_blocks_are_not_sent_through_the_driver(spark, tmp_path):
+    spark.range(200).selectExpr("id", "array(id, 1, id % 7) AS vector").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    found = topk.top_k(rows.filter("id % 50 = 0"), rows, 3)
+    assert len(found.collect()) == 12
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_context_tree_gives_probabilities_and_word_scores(docs, rows):
     _, contexts = ctw.fit(docs.select("text"))
     seen = 10 ** np.array([r.logs for r in contexts.collect()])
