@@ -29,6 +29,14 @@ def test_extra_columns_and_quotes_are_read(spark, tmp_path):
     }
 
 
+def test_wide_files_do_not_widen_the_others(spark, tmp_path):
+    wide = ["listing_id", *[f"extra_{i}" for i in range(150)]]
+    _land(tmp_path, "a [1].csv", ["listing_id", "price"], ["L1", "9000"])
+    _land(tmp_path, "b {x,y}*.csv", wide, ["L2"] + ["x"] * 150)
+    assert sorted((width, len(files)) for width, files in landing.by_width(spark, [str(tmp_path)])) == [(2, 1), (151, 1)]
+    assert {(r.listing_id, r.price) for r in landing.read_landing(spark, str(tmp_path)).collect()} == {("L1", "9000"), ("L2", None)}
+
+
 def test_odd_files_are_read_whole_or_set_aside_by_batches_and_streams(spark, tmp_path):
     _land(tmp_path, "again.csv", ["listing_id", "price"], ["L1", "1\nlisting_id,price\nL2,2"])
     _land(tmp_path, "broken_line.csv", ["version", "listing_id"], ['"GT\nline, two"', "L3"])
