@@ -318,26 +318,20 @@ def restated_revenue(silver: DataFrame) -> DataFrame:
     For each listing id the first copy is the earliest landed (then the
     smallest source file) and the current copy the latest landed (then the
     greatest source file); remaining ties go to the smallest listing values.
-    Listings are counted in the sale month of their current copy.  Both
-    copies come from windows over the same listing-id partitioning, so the
-    rows are shuffled once.
+    Listings are counted in the sale month of their current copy.  All
+    windows agree with one order of the rows, so they are shuffled and sorted
+    once, and the current copy itself carries what its listing adds.
     """
     rest = [F.col(c).asc_nulls_first() for c in ("sale_date", "concession_id", "price")]
+    landing = ["landed_at", "source_file"]
     by_id = Window.partitionBy("listing_id")
-    first_order = by_id.orderBy(F.col("landed_at").asc(), F.col("source_file").asc(), *rest)
-    latest_order = by_id.orderBy(F.col("landed_at").desc(), F.col("source_file").desc(), *rest)
-    ranked = silver.select(
-        "listing_id",
-        "sale_date",
-        "price",
-        F.row_number().over(first_order).alias("_first"),
-        F.row_number().over(latest_order).alias("_latest"),
-    )
-    per_listing = ranked.groupBy("listing_id").agg(
-        F.max(F.when(F.col("_first") == 1, F.col("price"))).alias("first_price"),
-        F.max(F.when(F.col("_latest") == 1, F.col("price"))).alias("latest_price"),
-        F.max(F.when(F.col("_latest") == 1, F.col("sale_date"))).alias("sale_date"),
-        F.count(F.lit(1)).alias("copies"),
+    per_listing = (
+        silver.select("listing_id", "sale_date", "concession_id", "price", *landing)
+        .withColumn("first_price", F.first("price").over(by_id.orderBy(*landing, *rest)))
+        .withColumn("_copy", F.row_number().over(Window.partitionBy("listing_id", *landing).orderBy(*rest)))
+        .withColumns({"_latest": F.max(F.struct(*landing)).over(by_id), "copies": F.count(F.lit(1)).over(by_id)})
+        .filter((F.col("_copy") == 1) & F.struct(*landing).eqNullSafe(F.col("_latest")))
+        .withColumnRenamed("price", "latest_price")
     )
     return per_listing.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
         F.count(F.lit(1)).alias("listings"),
