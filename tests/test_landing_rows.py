@@ -86,3 +86,16 @@ def test_unfinished_version_is_passed_over(spark, tmp_path):
     assert store.read_latest(spark, table).count() == 3
     assert store.write_version(spark.range(5), table).endswith("version=2")
     assert store.read_latest(spark, table).count() == 5
+
+
+def test_a_scan_of_the_tree_counts_records_where_they_are_read(spark, tmp_path):
+    header = ["listing_id", "price"]
+    _land(tmp_path, "a.csv", header, ["L1", "9000"])
+    with open(tmp_path / "sales/sale_date=2025-11-03/a.csv", "a", encoding="utf-8") as file:
+        file.write("listing_id,price\nL2,8000\n")
+    _land(tmp_path, "b.csv", header, [])
+    _land(tmp_path, "c.csv", ["no", "header"], ["L3", "7000"])
+    scan = landing.partition_scan(spark, str(tmp_path))
+    assert [(r.sale_date.isoformat(), r.rows, r.files) for r in scan.collect()] == [("2025-11-03", 2, 3)]
+    # No record goes back to Spark, only numbers.
+    assert "listing_id" not in scan._jdf.queryExecution().optimizedPlan().toString()
